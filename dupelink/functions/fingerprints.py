@@ -16,8 +16,14 @@ def fingerprint(c: Column | str) -> Column:
 
 
 def digest(c: Column) -> Column:
-    """The 32-byte binary SHA-256 of a string: a compact grouping and shuffle key."""
-    return F.unhex(F.sha2(c, 256))
+    """SHA-256 hex of a non-NULL string, used as a grouping and shuffle key in place of the text.
+
+    Filter NULL inputs out first.  The key is declared non-nullable (the
+    ``coalesce`` never applies to a non-NULL input), so joins on it infer no
+    ``isnotnull`` filter, which the optimizer would push below the projection
+    and so compute the digest twice.
+    """
+    return F.coalesce(F.sha2(c, 256), F.lit(""))
 
 
 def double_text(c: Column | str, missing: str = MISSING_TEXT) -> Column:
@@ -69,7 +75,7 @@ def record_fingerprint(**cols) -> Column:
 
 def record_identity(name="name", price="price", brand="brand", description="description",
                     category="category") -> Column:
-    """Binary SHA-256 of an unambiguous encoding of the five record fields.
+    """SHA-256 of an unambiguous encoding of the five record fields.
 
     Distinct field values never collide (NULL differs from the text ``nan``
     and a pipe inside a field cannot shift fields); NULL equals NULL, NaN

@@ -14,12 +14,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def order_key(ts: Column | None, id_col: Column) -> Column:
+    """``(ts, id)`` packed into one ``DECIMAL(38,0)`` that sorts like the pair.
+
+    A single fixed-width key lets ``min``/``min_by`` run as a hash aggregate
+    (a struct key would force a sort-based aggregate).
+    """
+    id_part = id_col.cast("decimal(20,0)") + F.lit(str(2**63)).cast("decimal(20,0)")
+    if ts is None:
+        return id_part.cast("decimal(38,0)")
+    micros = F.unix_micros(ts).cast("decimal(20,0)")
+    return (micros * F.lit(str(10**19)).cast("decimal(20,0)") + id_part).cast("decimal(38,0)")
+
+
 def group_heads(df: DataFrame, key: str, order: list[str], id_col: str,
                 duplicated_only: bool = True) -> DataFrame:
-    """One row per group: ``key``, ``first`` (struct of order columns and id) and ``copies``."""
-    first = F.min(F.struct(*[F.col(c) for c in order], F.col(id_col).alias("_id")))
-    heads = df.where(F.col(key).isNotNull()).groupBy(key).agg(
-        first.alias("first"), F.count("*").alias("copies"))
+    """One row per group: ``key``, ``first_id`` (smallest ``(order..., id)``) and ``copies``.
+
+    ``order`` is empty (first = smallest id) or one timestamp column.  The
+    key must be non-NULL.
+    """
+    okey = order_key(F.col(order[0]) if order else None, F.col(id_col))
+    heads = df.groupBy(key).agg(F.min_by(F.col(id_col), okey).alias("first_id"),
+                                F.count("*").alias("copies"))
     if duplicated_only:
         heads = heads.where(F.col("copies") > 1)
     return heads
@@ -29,32 +46,36 @@ def first_occurrence_pairs(df: DataFrame, key: str, id_col: str, order: list[str
                            keep: list[str] | None = None) -> DataFrame:
     """``(lid, rid)`` for every non-first row of each group, ``lid`` the group's first id.
 
-    Rows with a NULL key never pair.  ``keep`` names columns of the later row
-    to carry (for example its ordering columns, used to number the listing).
+    The key must be non-NULL (filter NULL inputs before computing it).
+    Checkpoints the narrow keyed rows (needs ``spark.checkpoint.dir``).
+    ``keep`` names columns of the later row to carry (for example its
+    ordering columns, used to number the listing).
     """
-    keep = keep or []
-    heads = group_heads(df, key, order, id_col)
-    rows = df.where(F.col(key).isNotNull()).select(key, id_col, *[c for c in keep if c != id_col])
-    joined = rows.join(heads, key)
-    return joined.where(F.col(id_col) != F.col("first._id")).select(
-        F.col("first._id").alias("lid"), F.col(id_col).alias("rid"),
-        *[F.col(c) for c in keep if c != id_col])
+    keep = [c for c in (keep or []) if c != id_col]
+    # The narrow keyed rows feed both the group heads and the join back;
+    # pinning them avoids scanning and hashing the wide text twice.
+    narrow = df.select(key, id_col, *dict.fromkeys(order + keep)).checkpoint(eager=True)
+    heads = group_heads(narrow, key, order, id_col).select(key, "first_id")
+    joined = narrow.select(key, id_col, *keep).join(heads, key)
+    return joined.where(F.col(id_col) != F.col("first_id")).select(
+        F.col("first_id").alias("lid"), F.col(id_col).alias("rid"), *[F.col(c) for c in keep])
 
 
-def keep_first(df: DataFrame, key: Column, order: list[str], null_key_kept: bool = False) -> DataFrame:
-    """The first row of every group, all columns unchanged.
+def keep_first(df: DataFrame, key: Column, order: list[str], keep_null: str | None = None) -> DataFrame:
+    """The first row (smallest ``order`` tuple) of every group, all columns unchanged.
 
     One partially aggregated ``min_by`` per group: map tasks keep one
     candidate row per key, so hot groups never land whole in one task.
-    With ``null_key_kept`` rows whose key is NULL are all kept.
+    When ``keep_null`` names an input column, rows where it is NULL are all
+    kept and take no part in grouping; ``key`` must be non-NULL otherwise.
     """
     cols = df.columns
-    keyed = df.withColumn("_key", key)
-    best = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(
+    grouped = df if keep_null is None else df.where(F.col(keep_null).isNotNull())
+    best = grouped.withColumn("_key", key).groupBy("_key").agg(
         F.min_by(F.struct(*cols), F.struct(*[F.col(c) for c in order])).alias("_row"))
     kept = best.select("_row.*")
-    if null_key_kept:
-        kept = kept.unionByName(keyed.where(F.col("_key").isNull()).select(*cols))
+    if keep_null is not None:
+        kept = kept.unionByName(df.where(F.col(keep_null).isNull()))
     return kept
 
 
@@ -65,9 +86,9 @@ def duplicate_groups(df: DataFrame, key: str, id_col: str, order: list[str]) ->
     must fit in a row; partial aggregation still spreads the collection over
     the map tasks.
     """
-    first = F.min(F.struct(*[F.col(c) for c in order], F.col(id_col).alias("_id")))
-    return (df.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(first["_id"].alias("first_id"),
+    okey = order_key(F.col(order[0]) if order else None, F.col(id_col))
+    return (df.groupBy(key)
+            .agg(F.min_by(F.col(id_col), okey).alias("first_id"),
                  F.array_sort(F.collect_list(id_col)).alias("ids"),
                  F.count("*").alias("copies"))
             .where(F.col("copies") > 1))

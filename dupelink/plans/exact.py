@@ -1,8 +1,8 @@
 """Exact-duplicate jobs: fingerprints, pair listings, deduplicated tables.
 
 Text is compared character for character (case, white space and Unicode
-form matter).  Groups are formed on a 32-byte SHA-256 digest of the
-compared text, so the shuffle carries digests rather than whole texts.
+form matter).  Groups are formed on the SHA-256 digest of the compared
+text, so shuffles carry 64-character digests rather than whole texts.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dupelink.functions.fingerprints import (digest, fingerprint, record_fingerprint,
                                              record_identity, record_text)
-from dupelink.operators.exact import duplicate_groups, first_occurrence_pairs, keep_first
+from dupelink.operators.exact import duplicate_groups, first_occurrence_pairs, keep_first, order_key
 from dupelink.operators.numbering import global_row_number
 from dupelink.sources.tables import offers, read_table, titles
 
@@ -32,7 +32,7 @@ def offer_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_title_pairs(titles_df: DataFrame) -> DataFrame:
     """``lid, rid``: each repeat of a title paired with the smallest id holding that title."""
-    keyed = titles_df.select("id", digest(F.col("title")).alias("_k"))
+    keyed = titles_df.where(F.col("title").isNotNull()).select("id", digest(F.col("title")).alias("_k"))
     return first_occurrence_pairs(keyed, "_k", "id", order=[])
 
 
@@ -62,7 +62,8 @@ def exact_offer_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_offer_name_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered listing ``n, lid, rid`` of offers repeating an earlier offer's name exactly."""
-    keyed = offers(spark, tables_dir).select("id", "loaded_at", digest(F.col("name")).alias("_k"))
+    named = offers(spark, tables_dir).where(F.col("name").isNotNull())
+    keyed = named.select("id", "loaded_at", digest(F.col("name")).alias("_k"))
     pairs = first_occurrence_pairs(keyed, "_k", "id", order=["loaded_at"], keep=["loaded_at"])
     numbered = global_row_number(pairs, [F.col("loaded_at"), F.col("rid")], "n", start=0)
     return numbered.select("n", "lid", "rid")
@@ -71,7 +72,7 @@ def exact_offer_name_duplicates(spark: SparkSession, tables_dir: str) -> DataFra
 def exact_document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``lid, rid``: documents repeating the text of a document with a smaller id."""
     docs = read_table(spark, tables_dir, "documents")
-    keyed = docs.select(F.col("doc_id"), digest(F.col("text")).alias("_k"))
+    keyed = docs.where(F.col("text").isNotNull()).select(F.col("doc_id"), digest(F.col("text")).alias("_k"))
     return first_occurrence_pairs(keyed, "_k", "doc_id", order=[])
 
 
@@ -88,7 +89,7 @@ def dedupe_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents keeping the smallest doc_id of each distinct text; NULL texts all stay."""
     docs = read_table(spark, tables_dir, "documents")
     cols = ["doc_id", "text", "lang", "source", "n_chars"]
-    return keep_first(docs.select(*cols), digest(F.col("text")), ["doc_id"], null_key_kept=True)
+    return keep_first(docs.select(*cols), digest(F.col("text")), ["doc_id"], keep_null="text")
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def duplicate_rate_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     o = offers(spark, tables_dir).select("id", "shop_id", "loaded_at", record_identity().alias("_k"))
     first_shop = o.groupBy("_k").agg(
-        F.min_by("shop_id", F.struct("loaded_at", "id")).alias("shop_id"))
+        F.min_by("shop_id", order_key(F.col("loaded_at"), F.col("id"))).alias("shop_id"))
     kept = first_shop.groupBy("shop_id").agg(F.count("*").alias("kept"))
     per_shop = o.groupBy("shop_id").agg(F.count("*").alias("offers"))
     shops = read_table(spark, tables_dir, "shops").select("shop_id", "shop_name")

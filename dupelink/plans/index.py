@@ -19,20 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupelink.functions.fingerprints import record_fingerprint
+from dupelink.operators.exact import order_key
 from dupelink.session import scratch_dir
 from dupelink.sources.tables import offers
 from dupelink.streaming.sinks import read_batches, write_batch
 
-PARTIAL_SCHEMA = ("fingerprint string, first struct<loaded_at: timestamp, id: long>, "
-                  "last_loaded_at timestamp, copies long")
+PARTIAL_SCHEMA = ("fingerprint string, first_key decimal(38,0), first_id long, "
+                  "first_loaded_at timestamp, last_loaded_at timestamp, copies long")
 INDEX_CUTOFF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 BATCH_SPAN = dt.timedelta(days=7)
 
 
 def partial_index(offers_df: DataFrame) -> DataFrame:
+    okey = order_key(F.col("loaded_at"), F.col("id"))
     return (offers_df.select("id", "loaded_at", record_fingerprint().alias("fingerprint"))
             .groupBy("fingerprint")
-            .agg(F.min(F.struct("loaded_at", "id")).alias("first"),
+            .agg(F.min(okey).alias("first_key"), F.min_by("id", okey).alias("first_id"),
+                 F.min("loaded_at").alias("first_loaded_at"),
                  F.max("loaded_at").alias("last_loaded_at"),
                  F.count("*").alias("copies")))
 
@@ -45,10 +48,11 @@ def merge_batch(offers_batch: DataFrame, index_path: str, batch_id: int) -> None
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:
     partials = read_batches(spark, index_path, PARTIAL_SCHEMA)
     combined = partials.groupBy("fingerprint").agg(
-        F.min("first").alias("first"), F.max("last_loaded_at").alias("last_loaded_at"),
+        F.min_by("first_id", "first_key").alias("first_id"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
         F.sum("copies").alias("copies"))
-    return combined.select("fingerprint", F.col("first.id").alias("first_id"),
-                           F.col("first.loaded_at").alias("first_loaded_at"), "last_loaded_at",
+    return combined.select("fingerprint", "first_id", "first_loaded_at", "last_loaded_at",
                            F.col("copies").cast("long").alias("copies"))
 
 
