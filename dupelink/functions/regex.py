@@ -18,7 +18,8 @@ lookahead) means the same in both engines.
 
 from __future__ import annotations
 
-WORD_CHARS = r"\p{L}\p{N}_"
+# ASCII ranges first: they decide most characters before the property tests run.
+WORD_CHARS = r"A-Za-z0-9_\p{L}\p{N}"
 WORD = f"[{WORD_CHARS}]"
 NOT_WORD = f"[^{WORD_CHARS}]"
 DIGIT = r"\p{Nd}"
@@ -34,12 +35,95 @@ SPACE = f"[{SPACE_CHARS}]"
 NOT_SPACE = f"[^{SPACE_CHARS}]"
 
 BOUNDARY = f"(?:(?<={WORD})(?!{WORD})|(?<!{WORD})(?={WORD}))"
+# A boundary next to an element that always matches a word character only
+# needs to look at the other side.
+START_OF_WORD = f"(?<!{WORD})"
+END_OF_WORD = f"(?!{WORD})"
+
+_WORDY = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_")
+
+
+def _atom_end(pattern: str, i: int) -> tuple[int, bool]:
+    """End of the atom starting at ``i`` and whether it always matches one word character."""
+    ch = pattern[i]
+    if ch == "\\":
+        return i + 2, pattern[i + 1] in "wd"
+    if ch == "[":
+        j = i + 1
+        wordy = pattern[j:j + 1] != "^"
+        if pattern[j:j + 1] in ("^", "]"):
+            j += 1
+        while pattern[j] != "]":
+            if pattern[j] == "\\":
+                wordy = wordy and pattern[j + 1] in "wd"
+                j += 2
+            else:
+                wordy = wordy and (pattern[j] in _WORDY or (pattern[j] == "-" and pattern[j - 1] != "["))
+                j += 1
+        return j + 1, wordy
+    return i + 1, ch in _WORDY
+
+
+def _quantifier_end(pattern: str, i: int) -> tuple[int, bool]:
+    """End of a quantifier at ``i`` (if any) and whether it requires at least one match."""
+    if i < len(pattern) and pattern[i] in "?*+{":
+        if pattern[i] == "{":
+            close = pattern.index("}", i)
+            required = not pattern[i + 1:close].startswith("0")
+            i = close + 1
+        else:
+            required = pattern[i] == "+"
+            i += 1
+        if i < len(pattern) and pattern[i] in "?+":
+            i += 1
+        return i, required
+    return i, True
+
+
+def _boundaries(pattern: str) -> dict[int, str]:
+    """For each ``\\b`` outside groups and classes, the cheapest equivalent assertion.
+
+    Next to an atom that always consumes a word character (a word-character
+    literal, ``\\w``, ``\\d`` or a class of those, not optional) a boundary
+    only has to check the other side.  Anything else keeps the full test.
+    """
+    out: dict[int, str] = {}
+    i, depth, prev_wordy = 0, 0, False
+    while i < len(pattern):
+        ch = pattern[i]
+        if pattern.startswith("\\b", i) and depth == 0:
+            next_wordy = False
+            j = i + 2
+            if j < len(pattern) and pattern[j] not in "()|^$.":
+                end, wordy = _atom_end(pattern, j)
+                next_wordy = wordy and _quantifier_end(pattern, end)[1]
+            out[i] = START_OF_WORD if next_wordy else END_OF_WORD if prev_wordy else BOUNDARY
+            prev_wordy = False
+            i += 2
+        elif ch == "(":
+            depth += 1
+            prev_wordy = False
+            i += 1
+        elif ch == ")":
+            depth -= 1
+            prev_wordy = False
+            i = _quantifier_end(pattern, i + 1)[0]
+        elif ch in "|^$.":
+            prev_wordy = False
+            i += 1
+        else:
+            end, wordy = _atom_end(pattern, i)
+            end, required = _quantifier_end(pattern, end)
+            prev_wordy = wordy and required and depth == 0
+            i = end
+    return out
 
 
 def to_java(pattern: str, ignore_case: bool = False) -> str:
     """Rewrite a Python ``re`` pattern for ``java.util.regex`` with the same meaning."""
     out: list[str] = []
     in_class = False
+    bounds = _boundaries(pattern)
     i = 0
     while i < len(pattern):
         ch = pattern[i]
@@ -52,7 +136,7 @@ def to_java(pattern: str, ignore_case: bool = False) -> str:
             elif nxt == "s":
                 out.append(SPACE_CHARS if in_class else SPACE)
             elif nxt == "b" and not in_class:
-                out.append(BOUNDARY)
+                out.append(bounds.get(i, BOUNDARY))
             else:
                 out.append(pattern[i:i + 2])
             i += 2
@@ -81,4 +165,10 @@ def literal_word_pattern(text: str) -> str:
     """Java pattern matching ``text`` literally between Python word boundaries."""
     escaped = "".join("\\" + c if not (c.isalnum() or c == "_" or ord(c) > 127) else c
                       for c in text)
-    return BOUNDARY + escaped + BOUNDARY
+
+    def is_word(c: str) -> bool:
+        return c.isalnum() or c == "_"
+
+    head = START_OF_WORD if is_word(text[0]) else BOUNDARY
+    tail = END_OF_WORD if is_word(text[-1]) else BOUNDARY
+    return head + escaped + tail

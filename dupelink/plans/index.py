@@ -60,15 +60,16 @@ def build_and_update_index(offers_df: DataFrame, index_path: str, cutoff: dt.dat
                            span: dt.timedelta = BATCH_SPAN) -> None:
     """Build the index from loads before ``cutoff``, then merge later loads span by span."""
     merge_batch(offers_df.where(F.col("loaded_at") < F.lit(cutoff)), index_path, 0)
-    last = offers_df.agg(F.max("loaded_at")).first()[0]
-    if last is None:
+    last_us = offers_df.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    if last_us is None:
         return
-    k, start = 1, cutoff
-    while start <= last:
-        end = start + span
-        merge_batch(offers_df.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))),
-                    index_path, k)
-        k, start = k + 1, end
+    start_us = int(cutoff.timestamp() * 1_000_000)
+    span_us = int(span.total_seconds() * 1_000_000)
+    k = 1
+    while start_us <= last_us:
+        stamp = F.unix_micros("loaded_at")
+        merge_batch(offers_df.where((stamp >= start_us) & (stamp < start_us + span_us)), index_path, k)
+        k, start_us = k + 1, start_us + span_us
 
 
 def fingerprint_index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dupelink.functions.features import offer_key_from_clean, title_key, with_clean_fields
+from dupelink.functions.features import collapse_key, offer_key_from_clean, title_features, with_clean_fields
 from dupelink.functions.rules import BLOCK_CAP, OFFER_THRESHOLD, TITLE_THRESHOLD
 from dupelink.functions.similarity import braun_blanquet
 from dupelink.functions.text import token_set
@@ -28,10 +28,20 @@ from dupelink.operators.numbering import global_row_number
 NULL_KEY_SENTINEL = "\u0000"
 
 
+def title_keys(titles: DataFrame, *keep: str) -> DataFrame:
+    """``id``, ``block_key`` (NULL for titles without features) and the ``keep`` columns.
+
+    The feature array gets a projection of its own: the key reads it twice
+    (emptiness test and value), and expressions holding lambda functions are
+    not shared by subexpression elimination.
+    """
+    feats = titles.select("id", *keep, title_features(F.col("title")).alias("_f"))
+    return feats.select("id", *keep, collapse_key(F.col("_f"), empty_as_null=True).alias("block_key"))
+
+
 def keyed_titles(titles: DataFrame) -> DataFrame:
     """``id``, ``block_key`` (nullable), ``join_key`` (non-NULL) and ``tokens``."""
-    keyed = titles.select("id", title_key(F.col("title")).alias("block_key"),
-                          token_set(F.col("title")).alias("tokens"))
+    keyed = title_keys(titles.select("id", "title", token_set(F.col("title")).alias("tokens")), "tokens")
     return keyed.withColumn("join_key", F.coalesce(F.col("block_key"), F.lit(NULL_KEY_SENTINEL)))
 
 
@@ -100,10 +110,15 @@ def match_offers_df(offers: DataFrame, t: float = OFFER_THRESHOLD, cap: int = BL
 
 
 def title_block_report(titles: DataFrame, cap: int = BLOCK_CAP) -> DataFrame:
-    keyed = titles.select(title_key(F.col("title")).alias("block_key"))
-    return block_report(keyed, "block_key", cap)
+    return block_report(title_keys(titles), "block_key", cap)
 
 
 def offer_block_report(offers: DataFrame, cap: int = BLOCK_CAP) -> DataFrame:
-    keyed = keyed_offers(offers, with_tokens=False)
+    """Every product block with size, kept and pairs.
+
+    The keyed table is pinned first: reports filter on ``block_key``, and a
+    filter on a computed column would be pushed below the projection and
+    repeat the cleaning inside the filter.
+    """
+    keyed = pin(keyed_offers(offers, with_tokens=False))
     return block_report(keyed, "block_key", cap, unkeyed="")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupelink.functions.fingerprints import record_identity
-from dupelink.plans.matching import keyed_offers
+from dupelink.plans.matching import offer_block_report
 from dupelink.sources.tables import offers
 
 LATE_AFTER_HOURS = 24
@@ -39,8 +39,8 @@ def approx_offer_block_quantiles(spark: SparkSession, tables_dir: str,
                                  accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile (approximate, rank error at most 1/accuracy)
     and the exact maximum of product block sizes, keyed blocks only."""
-    keyed = keyed_offers(offers(spark, tables_dir), with_tokens=False)
-    sizes = keyed.where(F.col("block_key") != "").groupBy("block_key").agg(F.count("*").alias("size"))
+    blocks = offer_block_report(offers(spark, tables_dir))
+    sizes = blocks.where(F.col("block_key") != "").select("size")
     summary = sizes.agg(F.count("*").alias("blocks"),
                         F.percentile_approx("size", QUANTILES, accuracy).alias("qs"),
                         F.max("size").alias("top"))

@@ -141,9 +141,12 @@ def test_title_fingerprint(spark):
 
 
 def test_regex_translation_word_classes():
-    assert to_java(r"\b\w+\b") == (
-        "(?:(?<=[\\p{L}\\p{N}_])(?![\\p{L}\\p{N}_])|(?<![\\p{L}\\p{N}_])(?=[\\p{L}\\p{N}_]))"
-        "[\\p{L}\\p{N}_]+"
-        "(?:(?<=[\\p{L}\\p{N}_])(?![\\p{L}\\p{N}_])|(?<![\\p{L}\\p{N}_])(?=[\\p{L}\\p{N}_]))")
-    assert to_java(r"[\w+]") == r"[\p{L}\p{N}_+]"
+    from dupelink.functions.regex import BOUNDARY, END_OF_WORD, START_OF_WORD, WORD
+    # Next to atoms that always match a word character, one side suffices.
+    assert to_java(r"\b\w+\b") == START_OF_WORD + WORD + "+" + END_OF_WORD
+    # Next to a group or an optional atom the full boundary test stays.
+    assert to_java(r"\b(ab|cd)\b") == BOUNDARY + "(ab|cd)" + BOUNDARY
+    assert to_java(r"\bx?y\b") == BOUNDARY + "x?y" + END_OF_WORD
+    assert to_java(r"cl \b") == "cl " + BOUNDARY
+    assert to_java(r"[\w+]") == r"[A-Za-z0-9_\p{L}\p{N}+]"
     assert to_java(r"[\d]+", ignore_case=True) == r"(?iu)[\p{Nd}]+"
