@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dupelink.functions.rules import BLOCK_CAP
+from dupelink.functions.rules import BLOCK_CAP, TITLE_THRESHOLD
+from dupelink.functions.similarity import braun_blanquet
+from dupelink.operators.blocking import block_sizes
 from dupelink.operators.components import connected_components
-from dupelink.operators.evaluation import best_threshold, evaluate_pairs, threshold_sweep
-from dupelink.plans.matching import (match_titles_df, rank_matches, title_block_report,
+from dupelink.operators.evaluation import (best_threshold, evaluate_pairs, false_negatives,
+                                           threshold_sweep)
+from dupelink.plans.matching import (NULL_KEY_SENTINEL, keyed_titles, match_titles_df, pin,
+                                     rank_matches, scored_candidates, threshold, title_block_report,
                                      title_candidates)
 from dupelink.sources.tables import title_labels, titles
 
@@ -48,3 +53,35 @@ def title_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = titles(spark, tables_dir)
     return connected_components(t.select("id"), match_titles_df(t).select("lid", "rid"))
 
+
+
+def title_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of titles sharing a kept block (the NULL-key block included):
+    ``lid < rid`` and their ``block_key`` (NULL for the NULL-key block)."""
+    keyed = pin(keyed_titles(titles(spark, tables_dir)))
+    pairs = scored_candidates(keyed, "join_key", BLOCK_CAP)
+    return pairs.select("lid", "rid", F.when(F.col("block_key") != NULL_KEY_SENTINEL,
+                                             F.col("block_key")).alias("block_key"))
+
+
+def missed_title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each labelled title pair the title matcher missed, with the first reason that
+    applies and the pair's score (NULL for unknown ids or two empty token sets)."""
+    t = titles(spark, tables_dir)
+    keyed = pin(keyed_titles(t))
+    matches = threshold(scored_candidates(keyed, "join_key", BLOCK_CAP), TITLE_THRESHOLD)
+    missed = false_negatives(matches, title_labels(spark, tables_dir))
+    info = keyed.join(block_sizes(keyed, "join_key"), "join_key").select("id", "join_key", "tokens", "size")
+    left = info.select(*[F.col(c).alias(f"l_{c}") for c in info.columns])
+    right = info.select(*[F.col(c).alias(f"r_{c}") for c in info.columns])
+    sides = (missed.join(left, F.col("lid") == F.col("l_id"), "left")
+             .join(right, F.col("rid") == F.col("r_id"), "left"))
+    reason = (F.when(F.col("lid") > F.col("rid"), "reversed")
+              .when(F.col("lid") == F.col("rid"), "self")
+              .when(F.col("l_id").isNull() | F.col("r_id").isNull(), "unknown_id")
+              .when(F.col("l_join_key") != F.col("r_join_key"), "different_key")
+              .when(F.col("l_size") >= BLOCK_CAP, "purged_block")
+              .otherwise("below_threshold"))
+    both = F.col("l_id").isNotNull() & F.col("r_id").isNotNull()
+    return sides.select("lid", "rid", reason.alias("reason"),
+                        F.when(both, braun_blanquet(F.col("l_tokens"), F.col("r_tokens"))).alias("score"))

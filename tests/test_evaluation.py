@@ -87,3 +87,13 @@ def test_blocking_quality_counts(spark, small):
     assert row.candidates == offer_jobs.offer_candidate_pairs(spark, small).count()
     assert row.offers == spark.read.parquet(f"{small}/offers.parquet").count()
     assert 0 <= row.covered <= row.labelled
+
+
+def test_title_misses_and_candidates(spark, odd):
+    evaluated = title_jobs.evaluate_title_matches(spark, odd).first()
+    missed = title_jobs.missed_title_matches(spark, odd)
+    assert missed.count() == evaluated.fn
+    reasons = {r.reason for r in missed.select("reason").distinct().collect()}
+    assert reasons <= {"reversed", "self", "unknown_id", "different_key", "purged_block", "below_threshold"}
+    blocks = title_jobs.title_blocks(spark, odd)
+    assert title_jobs.title_candidate_pairs(spark, odd).count() == blocks.agg(F.sum("pairs")).first()[0]
