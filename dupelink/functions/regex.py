@@ -80,41 +80,97 @@ def _quantifier_end(pattern: str, i: int) -> tuple[int, bool]:
     return i, True
 
 
+def _group_span(pattern: str, i: int) -> tuple[int, list[str] | None]:
+    """End of the group opening at ``i`` and its top-level alternatives
+    (None for lookaround groups, which consume nothing)."""
+    depth, j, in_class, cut = 0, i, False, [i + 1]
+    while True:
+        ch = pattern[j]
+        if ch == "\\":
+            j += 2
+            continue
+        if in_class:
+            in_class = ch != "]"
+        elif ch == "[":
+            in_class = True
+        elif ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+            if depth == 0:
+                break
+        elif ch == "|" and depth == 1:
+            cut.append(j + 1)
+        j += 1
+    body_start = i + 1
+    if pattern.startswith("?", body_start):
+        if not pattern.startswith("?:", body_start):
+            return j + 1, None
+        cut[0] = body_start + 2
+    alts = [pattern[a:b - 1] for a, b in zip(cut, cut[1:] + [j + 1])]
+    return j + 1, alts
+
+
+def _starts_wordy(alt: str) -> bool:
+    if not alt or alt[0] in "()|^$.":
+        return False
+    end, wordy = _atom_end(alt, 0)
+    return wordy and _quantifier_end(alt, end)[1]
+
+
+def _ends_wordy(alt: str) -> bool:
+    i, last = 0, False
+    while i < len(alt):
+        if alt[i] == "(":
+            i, _ = _group_span(alt, i)
+            i, _ = _quantifier_end(alt, i)
+            last = False
+            continue
+        if alt[i] in "|^$.":
+            return False
+        end, wordy = _atom_end(alt, i)
+        i, required = _quantifier_end(alt, end)
+        last = wordy and required
+    return last
+
+
 def _boundaries(pattern: str) -> dict[int, str]:
     """For each ``\\b`` outside groups and classes, the cheapest equivalent assertion.
 
     Next to an atom that always consumes a word character (a word-character
-    literal, ``\\w``, ``\\d`` or a class of those, not optional) a boundary
-    only has to check the other side.  Anything else keeps the full test.
+    literal, ``\\w``, ``\\d`` or a class of those, not optional, or a group
+    whose every alternative starts or ends that way) a boundary only has to
+    check the other side.  Anything else keeps the full test.
     """
     out: dict[int, str] = {}
-    i, depth, prev_wordy = 0, 0, False
+    i, prev_wordy = 0, False
     while i < len(pattern):
         ch = pattern[i]
-        if pattern.startswith("\\b", i) and depth == 0:
+        if pattern.startswith("\\b", i):
             next_wordy = False
             j = i + 2
-            if j < len(pattern) and pattern[j] not in "()|^$.":
+            if j < len(pattern) and pattern[j] == "(":
+                end, alts = _group_span(pattern, j)
+                next_wordy = (alts is not None and all(_starts_wordy(a) for a in alts)
+                              and _quantifier_end(pattern, end)[1])
+            elif j < len(pattern) and pattern[j] not in ")|^$.":
                 end, wordy = _atom_end(pattern, j)
                 next_wordy = wordy and _quantifier_end(pattern, end)[1]
             out[i] = START_OF_WORD if next_wordy else END_OF_WORD if prev_wordy else BOUNDARY
             prev_wordy = False
             i += 2
         elif ch == "(":
-            depth += 1
-            prev_wordy = False
-            i += 1
-        elif ch == ")":
-            depth -= 1
-            prev_wordy = False
-            i = _quantifier_end(pattern, i + 1)[0]
-        elif ch in "|^$.":
+            end, alts = _group_span(pattern, i)
+            end, required = _quantifier_end(pattern, end)
+            prev_wordy = alts is not None and required and all(_ends_wordy(a) for a in alts)
+            i = end
+        elif ch in "|^$.)":
             prev_wordy = False
             i += 1
         else:
             end, wordy = _atom_end(pattern, i)
             end, required = _quantifier_end(pattern, end)
-            prev_wordy = wordy and required and depth == 0
+            prev_wordy = wordy and required
             i = end
     return out
 

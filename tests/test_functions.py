@@ -144,8 +144,10 @@ def test_regex_translation_word_classes():
     from dupelink.functions.regex import BOUNDARY, END_OF_WORD, START_OF_WORD, WORD
     # Next to atoms that always match a word character, one side suffices.
     assert to_java(r"\b\w+\b") == START_OF_WORD + WORD + "+" + END_OF_WORD
-    # Next to a group or an optional atom the full boundary test stays.
-    assert to_java(r"\b(ab|cd)\b") == BOUNDARY + "(ab|cd)" + BOUNDARY
+    # The same next to a group whose every alternative starts or ends with one.
+    assert to_java(r"\b(ab|cd)\b") == START_OF_WORD + "(ab|cd)" + END_OF_WORD
+    # Next to an optional atom or alternative the full boundary test stays.
+    assert to_java(r"\b(a|b?)\b") == BOUNDARY + "(a|b?)" + BOUNDARY
     assert to_java(r"\bx?y\b") == BOUNDARY + "x?y" + END_OF_WORD
     assert to_java(r"cl \b") == "cl " + BOUNDARY
     assert to_java(r"[\w+]") == r"[A-Za-z0-9_\p{L}\p{N}+]"
