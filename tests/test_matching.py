@@ -88,3 +88,14 @@ def test_cleaning_functions_agree_with_brute_force(spark, odd):
     t = {r.id: r.title for r in spark.read.parquet(f"{odd}/titles.parquet").collect()}
     for r in features.title_features(spark, odd).collect():
         assert r.features == brute.title_features(t[r.id])
+
+
+def test_results_do_not_depend_on_partitioning(spark, small):
+    offers = spark.read.parquet(f"{small}/offers.parquet")
+    base = {(r.lid, r.rid, r.score) for r in match_offers_df(offers).collect()}
+    for parts in (1, 13):
+        again = {(r.lid, r.rid, r.score) for r in match_offers_df(offers.repartition(parts)).collect()}
+        assert again == base
+    from dupelink.plans.exact import dedupe_offers_df
+    kept = sorted(r.id for r in dedupe_offers_df(offers).collect())
+    assert sorted(r.id for r in dedupe_offers_df(offers.repartition(11)).collect()) == kept
