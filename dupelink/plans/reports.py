@@ -73,7 +73,7 @@ def approx_frequent_offer_names(spark: SparkSession, tables_dir: str, share: flo
 # Reference SQL (DuckDB dialect) for the exact report above.
 
 LATE_OFFER_REPORT_SQL = """
-SELECT CAST(loaded_at AS DATE) AS day, count(*) AS loaded,
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day, count(*) AS loaded,
        count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(listed_at) > CAST(86400000000 AS BIGINT)) AS late,
        count(*) FILTER (WHERE listed_at IS NULL) AS no_listed,
        max((epoch_us(loaded_at) - epoch_us(listed_at)) / 3.6e9) AS max_delay_hours

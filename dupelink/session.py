@@ -13,13 +13,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with
-# skew-join splitting and partition coalescing, and ANSI arithmetic.
+# skew-join splitting and partition coalescing, ANSI arithmetic, and a
+# disk-backed state store for streams.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Streaming state (first occurrences, window counts) can outgrow memory:
+    # keep it in RocksDB with changelog checkpoints.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
