@@ -18,7 +18,8 @@ def late_offer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     time, and the largest delay in hours."""
     o = offers(spark, tables_dir).select("listed_at", "loaded_at")
     delay_hours = (F.unix_micros("loaded_at") - F.unix_micros("listed_at")) / 3.6e9
-    return (o.groupBy(F.to_date("loaded_at").alias("day"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    return (o.groupBy(utc_day.alias("day"))
             .agg(F.count("*").alias("loaded"),
                  F.count_if(delay_hours > LATE_AFTER_HOURS).alias("late"),
                  F.count_if(F.col("listed_at").isNull()).alias("no_listed"),
