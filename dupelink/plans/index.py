@@ -67,8 +67,9 @@ def build_and_update_index(offers_df: DataFrame, index_path: str, cutoff: dt.dat
     span_us = int(span.total_seconds() * 1_000_000)
     k = 1
     while start_us <= last_us:
-        stamp = F.unix_micros("loaded_at")
-        merge_batch(offers_df.where((stamp >= start_us) & (stamp < start_us + span_us)), index_path, k)
+        # Plain comparisons with timestamp literals reach the Parquet scan as pushed filters.
+        lo, hi = F.timestamp_micros(F.lit(start_us)), F.timestamp_micros(F.lit(start_us + span_us))
+        merge_batch(offers_df.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi)), index_path, k)
         k, start_us = k + 1, start_us + span_us
 
 
