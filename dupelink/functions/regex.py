@@ -32,6 +32,10 @@ DIGIT = r"\p{Nd}"
 SPACE_CHARS = (r"\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A"
                r"\u2028\u2029\u202F\u205F\u3000")
 SPACE = f"[{SPACE_CHARS}]"
+# The same characters as a plain string, for character-set trimming.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 NOT_SPACE = f"[^{SPACE_CHARS}]"
 
 BOUNDARY = f"(?:(?<={WORD})(?!{WORD})|(?<!{WORD})(?={WORD}))"

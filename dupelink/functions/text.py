@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dupelink.functions.regex import NOT_SPACE, SPACE, SPACE_CHARS, WORD_CHARS, literal_word_pattern
+from dupelink.functions.regex import NOT_SPACE, SPACE_CHARS, WHITESPACE, WORD_CHARS, literal_word_pattern
 from dupelink.functions.rules import ALIASES, MISSING_TEXT
 
 # Anything that is neither a word character nor white space.
@@ -55,8 +55,11 @@ def clean_text(c: Column | str) -> Column:
 
 
 def strip_spaces(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (``str.strip``)."""
-    return F.regexp_replace(c, f"^{SPACE}+|{SPACE}+$", "")
+    """Remove leading and trailing Unicode white space (``str.strip``).
+
+    A character-set trim, cheaper than a regular expression per value.
+    """
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def token_list(c: Column | str, missing: str | None = MISSING_TEXT) -> Column:
