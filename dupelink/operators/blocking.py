@@ -6,9 +6,11 @@ are the hot keys), which bounds the work per block to ``cap*(cap-1)/2``
 pairs and the total to ``(cap-1)/2`` pairs per record.
 
 Plan shape: block sizes come from a partially aggregated ``groupBy`` (a hot
-key costs one row per map task), oversized keys are removed with a semi
-join against the kept keys before any pairing, and the pairing self-join
-runs on the bounded, kept blocks only.
+key costs one row per map task), records of oversized blocks are removed
+by an inner join with the kept keys (which also carries each block's size)
+before any pairing, and the pairing self-join runs on the bounded, kept
+blocks only.  The hot keys' rows in that join are split across tasks by
+adaptive skew-join handling.
 """
 
 from __future__ import annotations

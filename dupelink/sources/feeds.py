@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dupelink.operators.partitioning import spread_for_cpu
+
 HEADER = "id,name,price,brand,description,category"
 FIELDS = ["id", "name", "price", "brand", "description", "category"]
 
@@ -61,7 +63,8 @@ def parse_feed_files(feed_files: DataFrame) -> DataFrame:
     description, category`` (typed; set only for valid records).
     """
     body = F.regexp_replace(F.col("body"), r"^\uFEFF", "")
-    files = feed_files.select("file_id", "shop_id", "received_at", body.alias("_body"))
+    files = spread_for_cpu(feed_files.select("file_id", "shop_id", "received_at", "body")).select(
+        "file_id", "shop_id", "received_at", body.alias("_body"))
     files = files.withColumns({
         "_header": F.regexp_replace(F.regexp_extract(F.col("_body"), r"^([^\n]*)", 1), r"\r$", ""),
         "_rest": F.regexp_replace(F.col("_body"), r"^[^\n]*(?:\n|\z)", ""),
