@@ -221,10 +221,15 @@ def to_java(pattern: str, ignore_case: bool = False) -> str:
     return ("(?iu)" + body) if ignore_case else body
 
 
+def literal_text_pattern(text: str) -> str:
+    """Java pattern matching ``text`` literally: ASCII punctuation and spaces are escaped."""
+    return "".join("\\" + c if not (c.isalnum() or c == "_" or ord(c) > 127) else c
+                   for c in text)
+
+
 def literal_word_pattern(text: str) -> str:
     """Java pattern matching ``text`` literally between Python word boundaries."""
-    escaped = "".join("\\" + c if not (c.isalnum() or c == "_" or ord(c) > 127) else c
-                      for c in text)
+    escaped = literal_text_pattern(text)
 
     def is_word(c: str) -> bool:
         return c.isalnum() or c == "_"

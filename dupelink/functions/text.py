@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dupelink.functions.regex import NOT_SPACE, SPACE_CHARS, WHITESPACE, WORD_CHARS, literal_word_pattern
+from dupelink.functions.regex import NOT_SPACE, SPACE_CHARS, WHITESPACE, WORD_CHARS, literal_text_pattern, literal_word_pattern
 from dupelink.functions.rules import ALIASES, MISSING_TEXT
 
 # Anything that is neither a word character nor white space.
@@ -39,14 +39,35 @@ def apply_aliases(c: Column | str, aliases: list[tuple[str, list[str]]] = ALIASE
     """Replace whole-word variants by canonical terms, rule after rule.
 
     A fold over the ordered rule array keeps rule order, and each rule runs its
-    regular expression only when the text contains the variant literally, so
-    rows that hold none of the variants cost one substring test per rule.
+    regular expression only when the text contains the variant literally.  A
+    rule can only fire after some variant is present, so a text that holds no
+    variant at all comes out unchanged: one scan for any variant lets such
+    rows skip the fold, whose per-rule step is the expensive part.
     """
-    return F.aggregate(
-        alias_rules(aliases), _col(c),
+    text = _col(c)
+    folded = F.aggregate(
+        alias_rules(aliases), text,
         lambda acc, r: F.when(acc.contains(r["alias"]),
                               F.regexp_replace(acc, r["pattern"], r["canonical"]))
         .otherwise(acc))
+    return F.when(text.rlike(any_variant_pattern(aliases)), folded).otherwise(text)
+
+
+def any_variant_pattern(aliases: list[tuple[str, list[str]]] = ALIASES) -> str:
+    """A regular expression that finds any alias variant as a plain substring.
+
+    Variants are grouped by their first character, so at each position the
+    matcher compares one character per group instead of trying every variant.
+    """
+    groups: dict[str, set[str]] = {}
+    for _, variants in aliases:
+        for v in variants:
+            groups.setdefault(v[0], set()).add(v[1:])
+    alternatives = []
+    for head, tails in sorted(groups.items()):
+        rest = "|".join(literal_text_pattern(t) for t in sorted(tails))
+        alternatives.append(f"{literal_text_pattern(head)}(?:{rest})")
+    return "|".join(alternatives)
 
 
 def clean_text(c: Column | str) -> Column:

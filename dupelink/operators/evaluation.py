@@ -151,3 +151,27 @@ def cap_sweep(scored: DataFrame, truth: DataFrame, caps: list[int], t: float) ->
         for i, c in enumerate(caps)])).alias("r")
     long = wide.select(rows).select("r.*")
     return metrics_from_counts(long, keep=["cap", F.col("candidates").cast("long").alias("candidates")])
+
+
+def label_checks(labels: DataFrame, ids: DataFrame) -> DataFrame:
+    """Validate labelled pairs against the table they label.
+
+    One row per distinct ``(lid, rid)`` as given: ``copies`` (rows with that
+    pair), ``reversed`` (lid > rid), ``self`` (lid = rid), ``lid_known`` and
+    ``rid_known`` (the id is a row of ``ids``, one column of unique ids) and
+    ``mirrored`` (the pair ``(rid, lid)`` is labelled too).  Copies are
+    counted with a partial aggregate, and the id look-ups are equi-joins, so a
+    hot label id is split by adaptive skew handling rather than held whole.
+    """
+    pairs = labels.groupBy("lid", "rid").agg(F.count("*").alias("copies"))
+    id_col = ids.columns[0]
+    lk = ids.select(F.col(id_col).alias("lid"), F.lit(True).alias("lid_known"))
+    rk = ids.select(F.col(id_col).alias("rid"), F.lit(True).alias("rid_known"))
+    mirror = pairs.select(F.col("rid").alias("lid"), F.col("lid").alias("rid"),
+                          F.lit(True).alias("mirrored"))
+    out = pairs.join(lk, "lid", "left").join(rk, "rid", "left").join(mirror, ["lid", "rid"], "left")
+    return out.select("lid", "rid", "copies", (F.col("lid") > F.col("rid")).alias("reversed"),
+                      (F.col("lid") == F.col("rid")).alias("self"),
+                      F.coalesce("lid_known", F.lit(False)).alias("lid_known"),
+                      F.coalesce("rid_known", F.lit(False)).alias("rid_known"),
+                      F.coalesce("mirrored", F.lit(False)).alias("mirrored"))

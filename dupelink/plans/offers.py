@@ -19,8 +19,8 @@ from dupelink.functions.rules import BLOCK_CAP, OFFER_THRESHOLD
 from dupelink.functions.similarity import braun_blanquet
 from dupelink.operators.blocking import block_sizes
 from dupelink.operators.evaluation import (best_threshold, cap_sweep, evaluate_pairs,
-                                           false_negatives, false_positives, threshold_sweep,
-                                           true_positives)
+                                           false_negatives, false_positives, label_checks,
+                                           threshold_sweep, true_positives)
 from dupelink.operators.exact import first_occurrence_pairs
 from dupelink.plans.exact import dedupe_offers_df
 from dupelink.plans.matching import (keyed_offers, match_offers_df, offer_block_report,
@@ -186,19 +186,7 @@ def offer_false_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offer_label_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct labelled pair: copies, reversed, self, whether both ids exist, mirrored."""
-    labels = offer_labels(spark, tables_dir)
-    pairs = labels.groupBy("lid", "rid").agg(F.count("*").alias("copies"))
-    ids = offers(spark, tables_dir).select("id")
-    lk = ids.select(F.col("id").alias("lid"), F.lit(True).alias("lid_known"))
-    rk = ids.select(F.col("id").alias("rid"), F.lit(True).alias("rid_known"))
-    mirror = pairs.select(F.col("rid").alias("lid"), F.col("lid").alias("rid"),
-                          F.lit(True).alias("mirrored"))
-    out = pairs.join(lk, "lid", "left").join(rk, "rid", "left").join(mirror, ["lid", "rid"], "left")
-    return out.select("lid", "rid", "copies", (F.col("lid") > F.col("rid")).alias("reversed"),
-                      (F.col("lid") == F.col("rid")).alias("self"),
-                      F.coalesce("lid_known", F.lit(False)).alias("lid_known"),
-                      F.coalesce("rid_known", F.lit(False)).alias("rid_known"),
-                      F.coalesce("mirrored", F.lit(False)).alias("mirrored"))
+    return label_checks(offer_labels(spark, tables_dir), offers(spark, tables_dir).select("id"))
 
 
 def canonical_labels(labels: DataFrame) -> DataFrame:

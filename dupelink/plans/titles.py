@@ -10,7 +10,7 @@ from dupelink.functions.similarity import braun_blanquet
 from dupelink.operators.blocking import block_sizes
 from dupelink.operators.components import connected_components
 from dupelink.operators.evaluation import (best_threshold, evaluate_pairs, false_negatives,
-                                           threshold_sweep)
+                                           label_checks, threshold_sweep)
 from dupelink.plans.matching import (NULL_KEY_SENTINEL, keyed_titles, match_titles_df, pin,
                                      rank_matches, scored_candidates, threshold, title_block_report,
                                      title_candidates)
@@ -85,3 +85,25 @@ def missed_title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = F.col("l_id").isNotNull() & F.col("r_id").isNotNull()
     return sides.select("lid", "rid", reason.alias("reason"),
                         F.when(both, braun_blanquet(F.col("l_tokens"), F.col("r_tokens"))).alias("score"))
+
+
+def title_label_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct labelled title pair: copies, reversed, self, whether both ids exist, mirrored.
+
+    The same checks as for offer labels, so that a labelling problem (a pair
+    entered twice or both ways round, a pair of one title with itself, an id
+    that no longer exists) is visible before it distorts the title metrics.
+    """
+    return label_checks(title_labels(spark, tables_dir), titles(spark, tables_dir).select("id"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names) for the label checks above.
+TITLE_LABEL_CHECKS_SQL = """
+WITH p AS (SELECT lid, rid, count(*) AS copies FROM title_matches GROUP BY lid, rid)
+SELECT p.lid, p.rid, p.copies, p.lid > p.rid AS reversed, p.lid = p.rid AS self,
+       EXISTS (SELECT 1 FROM titles t WHERE t.id = p.lid) AS lid_known,
+       EXISTS (SELECT 1 FROM titles t WHERE t.id = p.rid) AS rid_known,
+       EXISTS (SELECT 1 FROM p q WHERE q.lid = p.rid AND q.rid = p.lid) AS mirrored
+FROM p
+"""

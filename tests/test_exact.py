@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import duck
 from dupelink.functions.fingerprints import digest
 from dupelink.operators.exact import first_occurrence_pairs, keep_first
-from dupelink.plans import exact, offers as offer_jobs, reports
+from dupelink.plans import exact, offers as offer_jobs, reports, titles as title_jobs
 
 TABLES = ["offers", "titles", "offer_matches", "title_matches", "shops", "documents"]
 
@@ -25,6 +25,7 @@ ORACLES = [
     (exact.duplicate_rate_by_shop, exact.DUPLICATE_RATE_BY_SHOP_SQL),
     (offer_jobs.canonical_offer_labels, offer_jobs.CANONICAL_OFFER_LABELS_SQL),
     (offer_jobs.offer_label_checks, offer_jobs.OFFER_LABEL_CHECKS_SQL),
+    (title_jobs.title_label_checks, title_jobs.TITLE_LABEL_CHECKS_SQL),
     (reports.late_offer_report, reports.LATE_OFFER_REPORT_SQL),
 ]
 

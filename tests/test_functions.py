@@ -10,7 +10,9 @@ from dupelink.functions.features import offer_key_from_clean, title_features, ti
 from dupelink.functions.fingerprints import double_text, fingerprint, record_fingerprint, record_text
 from dupelink.functions.regex import to_java
 from dupelink.functions.similarity import braun_blanquet, jaccard
-from dupelink.functions.text import apply_aliases, clean_text, normalize_text, sorted_token_set
+from dupelink.functions.rules import ALIASES
+from dupelink.functions.text import (any_variant_pattern, apply_aliases, clean_text, normalize_text,
+                                     sorted_token_set)
 
 CLEANING = [
     ("USB-C", "usb"),
@@ -39,6 +41,17 @@ def test_aliases_alone_are_case_sensitive_and_keep_dead_variants_live(spark):
     assert got[1] == "USB-C cable"
 
 
+def test_variant_scan_finds_exactly_texts_holding_a_variant(spark):
+    """The scan that lets rows skip the alias fold must agree with a substring test of every variant."""
+    variants = [v for _, vs in ALIASES for v in vs]
+    texts = (["plain text", "", "x", "a cl", "cl 10", "cl10", "uhs-i", "uhs i", "usb-c", "mémoire",
+              "mémoir", "ultra high-speed card", "portátil", "USB-C", "ssd.", "x|y", "a.b*c"]
+             + [f"<{v}>" for v in variants] + [v[:-1] for v in variants if len(v) > 1])
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
+    got = [r[0] for r in df.select(F.col("t").rlike(any_variant_pattern())).collect()]
+    assert got == [any(v in t for v in variants) for t in texts] + [None]
+
+
 def test_normalize_keeps_accents_and_spacing(spark):
     # Made-up text with a no-break space, a combining accent and symbols.
     text = "Ça  va — été ²½ _x_!"
