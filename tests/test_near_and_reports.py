@@ -45,6 +45,29 @@ def test_document_near_duplicates_recall(spark, small):
     assert len(set(got) & truth) >= 0.9 * len(truth)
 
 
+def test_document_copies_in_one_hot_group(spark, tmp_path):
+    # Made-up documents: one text copied many times (a hot group), near copies
+    # of it with a changed case or spacing, an unrelated text, empty and
+    # white-space-only texts and a missing text.
+    base = " ".join(f"word{i}" for i in range(40))
+    texts = ([base] * 30 + [base + " extra"] * 4 + [base.upper()] * 2 + ["  " + base.replace(" ", "\t")]
+             + ["other words entirely"] * 3 + ["", " \n ", None])
+    rows = [(100 + 3 * i, t) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {(r.lid, r.rid): r.jaccard for r in near.near_duplicate_documents(spark, str(tmp_path)).collect()}
+    sets = {i: set(t.lower().split()) for i, t in rows if t and t.split()}
+    truth = {}
+    for a in sets:
+        for b in sets:
+            if a < b:
+                jac = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+                if jac >= 0.8:
+                    truth[(a, b)] = jac
+    assert set(got) == set(truth)
+    assert all(abs(got[k] - truth[k]) < 1e-12 for k in got)
+    assert len(truth) == (33 * 32 + 4 * 3 + 3 * 2) // 2 + 33 * 4
+
+
 def test_offer_name_near_duplicates(spark, small):
     rows = near.near_duplicate_offer_names(spark, small).collect()
     names = [r.name for r in spark.read.parquet(f"{small}/offers.parquet").select("name").collect()]
