@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dupelink.llm import exact, mixing, simhash, toxicity
+from dupelink.llm import exact, licenses, mixing, nearest, pieces, sharding, simhash, toxicity
 from dupelink.llm.bpe import Tokenizer
 
 SOURCE_WEIGHTS = [5, 2, 1]
 TOXIC_FROM = 0.7
+SHARDS = 8
+TOKEN_LIMIT = 4096
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -68,3 +70,33 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(_table(spark, sf_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed the context limit."""
+    count = pieces.token_counter(spark, _tokenizer_file("piece_bpe_32k.model"))
+    counted = _table(spark, sf_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        count("text").alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard and place of every document in a random order of the corpus."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    sharded = sharding.shuffle_into_shards(_table(spark, sf_dir, "documents"), SHARDS, size)
+    return sharded.select(
+        "doc_id", size.alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def licensed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.license_summary(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    index = nearest.build_index(_table(spark, sf_dir, "embeddings"), "embedding", "vec_id")
+    return nearest.search(index, F.col("id") % 100 == 0, 10).toDF("query_id", "rank", "vec_id", "score")
