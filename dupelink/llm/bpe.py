@@ -17,9 +17,11 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,9 @@ SPACE = "".join(c for c in map(chr, range(0x3100)) if regex.match(r"\s", c))
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 BREAK = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 PIECE_CHARS = 1 << 20
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 500_000
+# Bytes or ids that one result batch is made from, to bound a worker's memory.
+SLICE = 1 << 22
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -62,11 +66,14 @@ class ByteBPE:
         self.symbols = [0] * 256
         for char, byte in alphabet.items():
             self.symbols[byte] = vocab[char]
-        # Rank of each mergeable pair of ids, and the id that each merge makes.
-        self.ranks, self.made = {}, []
+        # By left id: the rank at which each right id merges.  By rank: the id made.
+        nothing: dict[int, int] = {}
+        self.ranks, self.made = [nothing] * len(in_order), []
         for rank, merge in enumerate(parsed["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.ranks[vocab[left], vocab[right]] = rank
+            if self.ranks[vocab[left]] is nothing:
+                self.ranks[vocab[left]] = {}
+            self.ranks[vocab[left]][vocab[right]] = rank
             self.made.append(vocab[left + right])
         self.added = added
         self.special = regex.compile("(" + "|".join(
@@ -79,10 +86,10 @@ class ByteBPE:
         size = len(ids)
         if size == 1:
             return ids
-        rank_of, made, push, pop = self.ranks.get, self.made, heapq.heappush, heapq.heappop
+        ranks_by, made, push, pop = self.ranks, self.made, heapq.heappush, heapq.heappop
         before, after = [*range(-1, size)], [*range(1, size + 2)]
         # The rank at which each symbol merges with the next; None where it can't.
-        ranks = [*map(rank_of, zip(ids, ids[1:])), None]
+        ranks = [ranks_by[a].get(b) for a, b in pairwise(ids)] + [None]
         # An entry holds a rank and, in its low bits, the place of the left symbol.
         low = size.bit_length()
         place = (1 << low) - 1
@@ -100,14 +107,14 @@ class ByteBPE:
             ids[j] = ranks[j] = None
             if k < size:
                 before[k] = i
-                rank = ranks[i] = rank_of((merged, ids[k]))
+                rank = ranks[i] = ranks_by[merged].get(ids[k])
                 if rank is not None:
                     push(queue, rank << low | i)
             else:
                 ranks[i] = None
             h = before[i]
             if h >= 0:
-                rank = ranks[h] = rank_of((ids[h], merged))
+                rank = ranks[h] = ranks_by[ids[h]].get(merged)
                 if rank is not None:
                     push(queue, rank << low | h)
         return [x for x in ids if x is not None]
@@ -132,19 +139,26 @@ class ByteBPE:
 
 
 class _Chunks(dict):
-    """Packed ids of the chunks seen lately; it starts anew when full."""
+    """Packed ids of the chunks seen lately.
+
+    A full cache becomes the older half, from which chunks still in use move
+    back, so rare chunks go and common ones stay.
+    """
 
     def __init__(self, bpe: ByteBPE):
         super().__init__()
-        self.bpe = bpe
+        self.bpe, self.older = bpe, {}
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = []
-        for word in WORDS.findall(chunk):
-            ids += self.bpe.merge(word.encode("utf-8", "replace"))
-        packed = array("i", ids).tobytes()
+        packed = self.older.get(chunk)
+        if packed is None:
+            ids = []
+            for word in WORDS.findall(chunk):
+                ids += self.bpe.merge(word.encode("utf-8", "replace"))
+            packed = array("i", ids).tobytes()
         if len(chunk) <= 64:
             if len(self) >= CACHED_CHUNKS:
+                self.older = self.copy()
                 self.clear()
             self[chunk] = packed
         return packed
@@ -163,6 +177,17 @@ def sections(text: str) -> Iterator[str]:
         yield text[start:]
 
 
+def slices(rows: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
+    """The rows in parts of about SLICE bytes or ids each."""
+    if not len(rows):
+        yield rows
+    part = np.cumsum(sizes.fill_null(0).to_numpy()) // SLICE
+    borders = [0, *(np.flatnonzero(np.diff(part)) + 1), len(rows)]
+    for start, end in zip(borders, borders[1:]):
+        if end > start:
+            yield rows.slice(start, end - start)
+
+
 class Tokenizer:
     """Column functions of one tokenizer file, for use in any DataFrame."""
 
@@ -170,18 +195,22 @@ class Tokenizer:
         with open(path, "rb") as file:
             shared = spark.sparkContext.broadcast(file.read())
 
-        @F.pandas_udf("array<int>")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("array<int>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = ByteBPE(shared.value)
             for texts in batches:
-                yield pd.Series([bpe.encode(t) for t in texts], dtype=object)
+                for part in slices(texts, pc.binary_length(texts)):
+                    ids = [bpe.encode(text.as_py()) for text in part]
+                    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    yield pa.ListArray.from_arrays(ends, np.concatenate(ids))
 
-        @F.pandas_udf("string")
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("string")
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = ByteBPE(shared.value)
             for rows in batches:
-                yield pd.Series([None if ids is None else bpe.decode(ids)
-                                 for ids in rows], dtype=object)
+                for part in slices(rows, pc.list_value_length(rows)):
+                    yield pa.array([bpe.decode(ids.values.to_numpy()) if ids.is_valid else None
+                                    for ids in part], pa.string())
 
         self._encode, self._decode = encode, decode
 
