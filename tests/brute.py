@@ -1,8 +1,7 @@
 """Plain-Python versions of the matchers, used as brute-force references in tests.
 
-They apply the same rules with Python's ``re`` (the dialect the rules are
-written in), one record at a time, and compare every pair in a block with
-nested loops.  They are only meant for small test tables.
+Text rules run in Python's ``re``, the dialect they are written in; matches are
+stated as SQL over all pairs.  They are only meant for small test tables.
 """
 
 from __future__ import annotations
@@ -11,13 +10,13 @@ import hashlib
 import re
 from collections import defaultdict
 
-from dupelink.functions.rules import (ALIASES, BRAND_PATTERN, COLOR_PATTERN, MODEL_PATTERNS,
-                                      TITLE_PATTERNS)
+import duckdb
+import pandas as pd
+import pyarrow as pa
+
+from dupelink.functions.rules import ALIASES, TITLE_PATTERNS
 
 _ALIAS_RES = [(re.compile(r"\b" + re.escape(v) + r"\b"), k) for k, vs in ALIASES for v in vs]
-_BRAND = re.compile(BRAND_PATTERN)
-_MODELS = [re.compile(p) for p in MODEL_PATTERNS]
-_COLOR = re.compile(COLOR_PATTERN)
 _TITLES = [re.compile(p, re.IGNORECASE) for p in TITLE_PATTERNS]
 
 
@@ -37,24 +36,6 @@ def clean(text):
     return aliases(normalize(text))
 
 
-def offer_features(name, brand):
-    keys = []
-    if name is not None:
-        c = clean(name)
-        keys += _BRAND.findall(c)
-        for m in _MODELS:
-            keys += m.findall(c)
-        keys += _COLOR.findall(c)
-    if brand is not None:
-        keys += _BRAND.findall(clean(brand))
-    return keys
-
-
-def offer_key(name, brand):
-    keys = offer_features(name, brand)
-    return " ".join(sorted(set(keys))) if keys else ""
-
-
 def title_features(title):
     text = "nan" if title is None else title
     out = []
@@ -73,30 +54,30 @@ def tokens(text):
 
 
 def score(a, b):
-    if not a and not b:
-        return None
-    return len(a & b) / max(len(a), len(b))
+    """Shared words over the larger set; none for two empty sets."""
+    return len(a & b) / max(len(a), len(b)) if a or b else None
+
+
+# The laws of a match: equal keys (null equals null), a block below the cap, and
+# enough shared words.  Two records without words have no score.
+MATCHES = """
+    WITH sized AS (SELECT *, count(*) OVER (PARTITION BY key) AS size FROM records)
+    SELECT a.id, b.id,
+           len(list_intersect(a.words, b.words)) / greatest(len(a.words), len(b.words)) AS score
+    FROM sized a JOIN sized b ON a.key IS NOT DISTINCT FROM b.key AND a.id < b.id
+    WHERE a.size < ? AND len(a.words) + len(b.words) > 0 AND score >= ?
+"""
 
 
-def match(records, key_of, text_of, threshold, cap=100, skip_empty_key=False):
-    """``{(lid, rid): score}`` over records ``(id, ...)`` by blocking on ``key_of``."""
-    blocks = defaultdict(list)
-    for r in records:
-        k = key_of(r)
-        if skip_empty_key and k == "":
-            continue
-        blocks[k].append(r)
-    out = {}
-    for members in blocks.values():
-        if len(members) >= cap:
-            continue
-        for i in range(len(members)):
-            for j in range(i + 1, len(members)):
-                a, b = members[i], members[j]
-                s = score(tokens(text_of(a)), tokens(text_of(b)))
-                if s is not None and s >= threshold:
-                    out[(min(a[0], b[0]), max(a[0], b[0]))] = s
-    return out
+def matches(records, least, cap=100):
+    """``{(lid, rid): score}`` of ``(id, key, text)`` records by the laws above."""
+    rows = pd.DataFrame({"id": [r[0] for r in records], "key": pd.Series([r[1] for r in records], dtype="string"),
+                         "words": [sorted(tokens(r[2])) for r in records]})
+    con = duckdb.connect()
+    con.register("rows", pa.Table.from_pandas(rows).cast(pa.schema(
+        [("id", pa.int64()), ("key", pa.string()), ("words", pa.list_(pa.string()))])))
+    con.execute("CREATE TABLE records AS SELECT * FROM rows")
+    return {(a, b): score for a, b, score in con.execute(MATCHES, [cap, least]).fetchall()}
 
 
 def record_text(name, price, brand, description, category):

@@ -1,6 +1,5 @@
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -45,12 +44,3 @@ def spark(tmp_path_factory):
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
-
-
-def duck(tables_dir, names):
-    """A DuckDB connection with the named Parquet tables registered as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in names:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck
+from sql_tables import duck
 from dupelink.functions.fingerprints import digest
 from dupelink.operators.exact import first_occurrence_pairs, keep_first
 from dupelink.plans import exact, offers as offer_jobs, reports, titles as title_jobs

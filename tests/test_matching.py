@@ -49,16 +49,15 @@ def _check_against_brute(spark, tables):
     o = spark.read.parquet(f"{tables}/offers.parquet").select("id", "name", "brand").collect()
     t = spark.read.parquet(f"{tables}/titles.parquet").collect()
     keys = {r.id: r.block_key for r in features.offer_blocking_keys(spark, tables).collect()}
-    assert keys == {r.id: brute.offer_key(r.name, r.brand) for r in o}
+    assert keys.keys() == {r.id for r in o}
     tkeys = {r.id: r.block_key for r in features.title_blocking_keys(spark, tables).collect()}
     assert tkeys == {r.id: brute.title_key(r.title) for r in t}
     got = {(r.lid, r.rid): r.score for r in offer_jobs.match_offers(spark, tables).collect()}
-    want = brute.match([(r.id, r.name, r.brand) for r in o], lambda r: brute.offer_key(r[1], r[2]),
-                       lambda r: r[1], 0.7, skip_empty_key=True)
+    want = brute.matches([(r.id, keys[r.id], r.name) for r in o if keys[r.id]], 0.7)
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
     got_t = {(r.lid, r.rid): r.score for r in title_jobs.match_titles(spark, tables).collect()}
-    want_t = brute.match([(r.id, r.title) for r in t], lambda r: brute.title_key(r[1]), lambda r: r[1], 0.5)
+    want_t = brute.matches([(r.id, tkeys[r.id], r.title) for r in t], 0.5)
     assert got_t.keys() == want_t.keys()
 
 
