@@ -95,8 +95,9 @@ def scan_secrets(df: DataFrame, labelled: DataFrame, text: str = "text", row_id:
 
     ``labelled`` has ``text`` and ``label``: whether its candidates are secrets.
     """
-    found = find_candidates(df, text, row_id)
-    examples = find_candidates(labelled, "text", "label")
+    # Both are short next to the texts and read several times below.
+    found = find_candidates(df, text, row_id).checkpoint()
+    examples = find_candidates(labelled, "text", "label").checkpoint()
     dictionary = learn_dictionary(df, found.select("value").union(examples.select("value")), text).checkpoint()
-    forest = train_forest(describe(examples, dictionary))
+    forest = train_forest(describe(examples, dictionary).checkpoint())
     return score_candidates(describe(found, dictionary), forest).select(row_id, "place", "value", "score")
