@@ -36,8 +36,8 @@ MISSING_MARKERS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
 _RECORD = r'((?:[^"\n]++|"[^"]*+")*+(?:"[^"]*+\z)?)(?:\n|\z)'
 # One field: starts at the beginning or right after a comma.
 _FIELD = r'(?:^|(?<=,))((?:[^",]++|"[^"]*+")*+)'
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 REASONS = ["bad_header", "unterminated", "field_count", "bad_id", "bad_price"]
 

@@ -53,8 +53,9 @@ def update_matches(batch: DataFrame, batch_id: int, state_dir: str, cap: int = B
         scored = scored_candidates(rows, "block_key", cap)
         pairs = scored.where(F.col("score") >= F.lit(threshold)).select("block_key", "lid", "rid", "score")
         write_batch(new.select("id", "block_key", "tokens"), members_path, batch_id)
-        write_batch(touched, blocks_path, batch_id)
+        # Blocks last: a reader takes a block's newest pairs only once they are there.
         write_batch(pairs, pairs_path, batch_id)
+        write_batch(touched, blocks_path, batch_id)
     finally:
         new.unpersist()
 

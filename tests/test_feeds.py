@@ -94,3 +94,11 @@ def test_merge_ids_unique(spark, small):
     merged = feed_jobs.merge_feeds_into_offers(spark, small)
     assert merged.count() == merged.select("id").distinct().count()
     assert merged.where(F.col("source") == "feed").count() > 0
+
+
+def test_id_or_price_with_a_final_line_break_is_rejected(spark):
+    from dupelink.sources import feeds
+
+    df = spark.createDataFrame([("12\n", "1.5\n"), ("12", "1.5")], "id string, price string")
+    rows = df.select(df.id.rlike(feeds._INTEGER), df.price.rlike(feeds._DECIMAL)).collect()
+    assert [tuple(r) for r in rows] == [(False, False), (True, True)]
