@@ -6,7 +6,8 @@ into a star around its smallest node in O(log^2 n) rounds.  Each round is a
 few aggregations and joins on the edge list; the edge list is checkpointed
 to the shared checkpoint folder after every round so lineage stays short and
 a lost executor recomputes at most one round.  A node of very high degree is
-a hot join key, which adaptive skew-join splitting handles.
+a hot join key.  Adaptive execution splits its rows because the aggregated
+side of the join is checkpointed first.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dupelink.session import checkpoint_root
 
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    m = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")).checkpoint(eager=True)
     return (both.where(F.col("v") > F.col("u")).join(m, "u")
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
@@ -60,5 +61,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, id_col: str = "id",
     labels = e.select(F.col("u").alias(id_col), F.col("v").alias("cluster_id"))
     assigned = (nodes.select(id_col).join(labels, id_col, "left")
                 .select(id_col, F.coalesce("cluster_id", F.col(id_col)).alias("cluster_id")))
-    sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("size"))
+    sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("size")).checkpoint(eager=True)
     return assigned.join(sizes, "cluster_id").select(id_col, "cluster_id", "size")

@@ -5,7 +5,8 @@ is equal.  The first occurrence of a group is the row with the smallest
 ``order`` tuple.  Every operator here is skew-safe: group heads come from a
 partially aggregated ``min``/``min_by`` (map-side combine, so a group
 holding a third of all rows costs one row per map task in the shuffle),
-and joins back to the rows leave hot keys to adaptive skew-join splitting.
+and are checkpointed before the join back to the rows, in which adaptive
+execution then splits hot keys.
 """
 
 from __future__ import annotations
@@ -55,7 +56,9 @@ def first_occurrence_pairs(df: DataFrame, key: str, id_col: str, order: list[str
     # The narrow keyed rows feed both the group heads and the join back;
     # pinning them avoids scanning and hashing the wide text twice.
     narrow = df.select(key, id_col, *dict.fromkeys(order + keep)).checkpoint(eager=True)
-    heads = group_heads(narrow, key, order, id_col).select(key, "first_id")
+    # Pinned heads meet the rows through a shuffle of their own, so that a hot
+    # key's rows can be split among tasks; an aggregate there would prevent it.
+    heads = group_heads(narrow, key, order, id_col).select(key, "first_id").checkpoint(eager=True)
     joined = narrow.select(key, id_col, *keep).join(heads, key)
     return joined.where(F.col(id_col) != F.col("first_id")).select(
         F.col("first_id").alias("lid"), F.col(id_col).alias("rid"), *[F.col(c) for c in keep])
