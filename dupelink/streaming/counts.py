@@ -1,14 +1,8 @@
 """Hourly offer counts by listing time from the offer stream, late arrivals included.
 
-A native streaming aggregation keyed by (listing hour, record digest) keeps
-per-record counts in the state store; a watermark on ``listed_at`` bounds the
-state to the hours that can still receive rows.  The watermark delay must
-exceed the longest expected lateness (rows arrive up to about three weeks
-after listing), or late rows would be dropped; it is a parameter.
-
-The aggregation runs in update mode: every batch writes the new totals of
-the keys it touched, tagged with the batch id.  The report takes each key's
-latest totals and sums them per hour, so distinct records per hour stay exact.
+Every micro-batch writes its own counts per listing hour and record, and the
+report adds them up.  Nothing is kept in memory between batches, so a row counts
+however late it arrives.
 """
 
 from __future__ import annotations
@@ -20,34 +14,29 @@ from pyspark.sql.streaming import StreamingQuery
 from dupelink.functions.fingerprints import digest, record_text
 from dupelink.streaming.sinks import read_batches, write_batch
 
-COUNTS_SCHEMA = "window_start timestamp, record binary, offers long, late long"
+COUNTS_SCHEMA = "window_start timestamp, record string, offers long, late long"
 LATE_AFTER = "1 day"
 
 
 def hourly_counts_stream(offers_stream: DataFrame, path: str, checkpoint: str,
-                         lateness: str = "22 days", available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     rows = offers_stream.where(F.col("listed_at").isNotNull()).select(
         "listed_at", digest(record_text()).alias("record"),
         (F.col("loaded_at") > F.col("listed_at") + F.expr(f"INTERVAL {LATE_AFTER}")).alias("is_late"))
-    counts = (rows.withWatermark("listed_at", lateness)
-              .groupBy(F.window("listed_at", "1 hour"), "record")
-              .agg(F.count("*").alias("offers"), F.count_if("is_late").alias("late"))
-              .select(F.col("window.start").alias("window_start"), "record", "offers", "late"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        counts = (batch.groupBy(F.window("listed_at", "1 hour"), "record")
+                  .agg(F.count("*").alias("offers"), F.count_if("is_late").alias("late"))
+                  .select(F.col("window.start").alias("window_start"), "record", "offers", "late"))
+        write_batch(counts, path, batch_id)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def hourly_counts(spark: SparkSession, path: str) -> DataFrame:
-    """``window_start, offers, distinct_records, late`` from the latest totals of each key."""
-    updates = read_batches(spark, path, COUNTS_SCHEMA)
-    latest = updates.groupBy("window_start", "record").agg(
-        F.max_by(F.struct("offers", "late"), "batch_id").alias("t"))
-    return latest.groupBy("window_start").agg(
-        F.sum("t.offers").cast("long").alias("offers"),
-        F.count("*").alias("distinct_records"),
-        F.sum("t.late").cast("long").alias("late"))
+    """``window_start, offers, distinct_records, late`` over all batches."""
+    records = (read_batches(spark, path, COUNTS_SCHEMA).groupBy("window_start", "record")
+               .agg(F.sum("offers").alias("offers"), F.sum("late").alias("late")))
+    return records.groupBy("window_start").agg(
+        F.sum("offers").alias("offers"), F.count("*").alias("distinct_records"), F.sum("late").alias("late"))

@@ -100,6 +100,17 @@ def test_hourly_counts_stream(spark, tmp_path):
     assert sum(v[2] for v in got.values()) == 2  # two copies of the one late offer
 
 
+def test_hourly_counts_include_rows_sixty_days_late(spark, tmp_path):
+    land, path, ck = str(tmp_path / "land"), str(tmp_path / "counts"), str(tmp_path / "ck")
+    for load, listed in enumerate([T0, T0 - dt.timedelta(days=60)]):
+        loaded = T0 + dt.timedelta(hours=load)
+        row = (load, "cable", 1.0, None, None, None, 1, listed, loaded)
+        spark.createDataFrame([row], SCHEMA).write.parquet(f"{land}/load={load}")
+        counts.hourly_counts_stream(_stream(spark, land), path, ck).awaitTermination()
+    got = sorted((r.offers, r.distinct_records, r.late) for r in counts.hourly_counts(spark, path).collect())
+    assert got == [(1, 1, 0), (1, 1, 1)]
+
+
 def test_feed_streams(spark, tmp_path):
     files = [(fid, 100 + fid, T0 + dt.timedelta(hours=fid), f"f{fid}.csv", body) for fid, body in BODIES.items()]
     land = str(tmp_path / "land")
