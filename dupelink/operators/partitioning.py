@@ -1,22 +1,19 @@
-"""Spreading rows before CPU-heavy per-row work.
+"""Spreading rows before CPU-heavy per-row work, where the session asks for it.
 
-Scan tasks follow the file layout: one Parquet row group (or one
-unsplittable file) is read by one task, however large it is.  The cleaning,
-feature extraction and feed parsing cost tens of microseconds of CPU per
-row, so a few large row groups would leave most cores idle.  Spreading the
-narrow input columns round-robin over ``spark.sql.shuffle.partitions``
-tasks costs a shuffle of those columns (about a hundred bytes per row) and
-makes the CPU work independent of how the files were written.  The explicit
-partition count keeps adaptive execution from merging the small input
-back into a few tasks.
+A large table gives enough scan tasks by itself.  A small one may lie in a single
+Parquet row group, which one task reads, cleans and parses while other cores idle.
+For such tables set ``spark.dupelink.inputPartitions`` to the number of cores; the
+rows then go through one shuffle first.  By default they stay where they were read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+INPUT_PARTITIONS = "spark.dupelink.inputPartitions"
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over ``spark.sql.shuffle.partitions`` partitions."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n)
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """``df`` in as many partitions as the session asks for, or as it was read."""
+    wanted = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted else df

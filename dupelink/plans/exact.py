@@ -7,10 +7,10 @@ text, so shuffles carry 64-character digests rather than whole texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dupelink.functions.fingerprints import (digest, fingerprint, record_fingerprint,
+from dupelink.functions.fingerprints import (RECORD_FIELDS, digest, fingerprint, record_fingerprint,
                                              record_identity, record_text)
 from dupelink.operators.exact import duplicate_groups, first_occurrence_pairs, keep_first, order_key
 from dupelink.operators.numbering import global_row_number
@@ -69,6 +69,29 @@ def exact_offer_name_duplicates(spark: SparkSession, tables_dir: str) -> DataFra
     return numbered.select("n", "lid", "rid")
 
 
+def repeated_values(df: DataFrame, columns: list[str], row_id: str, order: list[str]) -> DataFrame:
+    """``column_name, lid, rid``: each repeat of a value in any of ``columns``, with its first row.
+
+    Numbers repeat each other when they are equal; NULL and NaN never do.
+    """
+    def text(name: str) -> Column:
+        if df.schema[name].dataType.typeName() not in ("double", "float"):
+            return F.col(name).cast("string")
+        # Adding zero turns -0.0 into 0.0.
+        return F.when(~F.isnan(name), (F.col(name) + F.lit(0.0)).cast("string"))
+
+    values = F.array(*[F.struct(F.lit(name).alias("column_name"), text(name).alias("_value")) for name in columns])
+    keyed = (df.select(row_id, *order, F.inline(values)).where(F.col("_value").isNotNull())
+             .withColumn("_k", digest(F.concat("column_name", F.lit("\n"), "_value"))))
+    return first_occurrence_pairs(keyed, "_k", row_id, order, keep=["column_name"]).select(
+        "column_name", "lid", "rid")
+
+
+def exact_duplicates_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated names, prices, brands, descriptions and categories of offers, each by itself."""
+    return repeated_values(offers(spark, tables_dir), RECORD_FIELDS, "id", ["loaded_at"])
+
+
 def exact_document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``lid, rid``: documents repeating the text of a document with a smaller id."""
     docs = read_table(spark, tables_dir, "documents")

@@ -23,7 +23,7 @@ from dupelink.functions.similarity import braun_blanquet
 from dupelink.functions.text import token_set
 from dupelink.operators.blocking import block_report, candidate_pairs
 from dupelink.operators.numbering import global_row_number
-from dupelink.operators.partitioning import spread_for_cpu
+from dupelink.operators.partitioning import spread_input
 
 # Join key standing in for the NULL title key; no title feature can contain it.
 NULL_KEY_SENTINEL = "\u0000"
@@ -36,7 +36,7 @@ def title_keys(titles: DataFrame, *keep: str) -> DataFrame:
     (emptiness test and value), and expressions holding lambda functions are
     not shared by subexpression elimination.
     """
-    narrow = spread_for_cpu(titles.select("id", "title", *keep))
+    narrow = spread_input(titles.select("id", "title", *keep))
     feats = narrow.select("id", *keep, title_features(F.col("title")).alias("_f"))
     return feats.select("id", *keep, collapse_key(F.col("_f"), empty_as_null=True).alias("block_key"))
 
@@ -52,7 +52,7 @@ def keyed_offers(offers: DataFrame, with_tokens: bool = True, extra: list[str] |
     ``extra`` offer columns to carry along."""
     extra = list(extra or [])
     base_cols = ["id", "name", "brand"] + [c for c in extra if c not in ("id", "name", "brand")]
-    clean = with_clean_fields(spread_for_cpu(offers.select(*base_cols)))
+    clean = with_clean_fields(spread_input(offers.select(*base_cols)))
     cols = [F.col("id"), offer_key_from_clean(F.col("clean_name"), F.col("clean_brand")).alias("block_key")]
     if with_tokens:
         cols.append(token_set(F.col("name")).alias("tokens"))

@@ -18,16 +18,18 @@ from dupelink.sources.feeds import MISSING_MARKERS
 
 def read_records(spark: SparkSession, path: str, schema: StructType | str,
                  multi_line: bool = True) -> DataFrame:
-    """Typed records from CSV files; missing markers become NULL before typing."""
+    """Typed records from CSV files; missing markers become NULL before typing.
+
+    Columns are found by their names in the header, which all files of ``path``
+    share; columns that the header lacks are NULL, and others are ignored.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    as_text = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
     raw = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
-           .option("multiLine", multi_line).option("mode", "PERMISSIVE")
-           .schema(as_text).csv(path))
+           .option("multiLine", multi_line).option("mode", "PERMISSIVE").csv(path))
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
+        c = F.col(f"`{f.name}`") if f.name in raw.columns else F.lit(None).cast("string")
         value = F.when(c.isNull() | c.isin(*MISSING_MARKERS), F.lit(None).cast("string")).otherwise(c)
         cols.append(value.try_cast(f.dataType).alias(f.name) if f.dataType != StringType() else value.alias(f.name))
     return raw.select(*cols)

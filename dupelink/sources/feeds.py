@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dupelink.operators.partitioning import spread_for_cpu
+from dupelink.operators.partitioning import spread_input
 
 HEADER = "id,name,price,brand,description,category"
 FIELDS = ["id", "name", "price", "brand", "description", "category"]
@@ -63,24 +63,22 @@ def parse_feed_files(feed_files: DataFrame) -> DataFrame:
     description, category`` (typed; set only for valid records).
     """
     body = F.regexp_replace(F.col("body"), r"^\uFEFF", "")
-    files = spread_for_cpu(feed_files.select("file_id", "shop_id", "received_at", "body")).select(
+    files = spread_input(feed_files.select("file_id", "shop_id", "received_at", "body")).select(
         "file_id", "shop_id", "received_at", body.alias("_body"))
     files = files.withColumns({
         "_header": F.regexp_replace(F.regexp_extract(F.col("_body"), r"^([^\n]*)", 1), r"\r$", ""),
         "_rest": F.regexp_replace(F.col("_body"), r"^[^\n]*(?:\n|\z)", ""),
     })
-    bad_files = files.where(F.col("_header") != HEADER).select(
-        "file_id", "shop_id", "received_at", F.lit(0).cast("long").alias("record_no"),
-        F.col("_header").alias("raw"), F.lit("bad_header").alias("reason"))
-
-    good = files.where(F.col("_header") == HEADER)
     chunks = F.regexp_extract_all(F.col("_rest"), F.lit(_RECORD), 1)
     # A record's text without its final line end; empty lines are skipped.
     texts = F.filter(F.transform(chunks, lambda c: F.regexp_replace(c, r"\r$", "")),
                      lambda t: t != "")
-    records = good.select("file_id", "shop_id", "received_at",
-                          F.posexplode(texts).alias("_pos", "raw"))
-    records = records.withColumn("record_no", (F.col("_pos") + 1).cast("long")).drop("_pos")
+    # A file with a wrong header gives that header as its only record, number 0.
+    wrong = F.col("_header") != HEADER
+    records = files.select("file_id", "shop_id", "received_at", wrong.alias("_wrong"),
+                           F.posexplode(F.when(wrong, F.array("_header")).otherwise(texts)).alias("_pos", "raw"))
+    number = F.when(F.col("_wrong"), 0).otherwise(F.col("_pos") + 1).cast("long")
+    records = records.withColumn("record_no", number).drop("_pos")
 
     quotes = F.length("raw") - F.length(F.regexp_replace("raw", '"', ""))
     fields = F.regexp_extract_all(F.col("raw"), F.lit(_FIELD), 1)
@@ -89,12 +87,13 @@ def parse_feed_files(feed_files: DataFrame) -> DataFrame:
     parsed = parsed.withColumns({f"_{k}": v for k, v in values.items()})
     id_ok = F.col("_id").isNotNull() & F.col("_id").rlike(_INTEGER) & F.col("_id").try_cast("long").isNotNull()
     price_ok = F.col("_price").isNull() | F.col("_price").rlike(_DECIMAL)
-    reason = (F.when(F.col("_unterminated"), "unterminated")
+    reason = (F.when(F.col("_wrong"), "bad_header")
+              .when(F.col("_unterminated"), "unterminated")
               .when(F.size("_fields") != 6, "field_count")
               .when(~id_ok, "bad_id")
               .when(~price_ok, "bad_price"))
     valid = reason.isNull()
-    out = parsed.select(
+    return parsed.select(
         "file_id", "shop_id", "received_at", "record_no", "raw", reason.alias("reason"),
         F.when(valid, F.col("_id").try_cast("long")).alias("id"),
         F.when(valid, F.col("_name")).alias("name"),
@@ -102,10 +101,6 @@ def parse_feed_files(feed_files: DataFrame) -> DataFrame:
         F.when(valid, F.col("_brand")).alias("brand"),
         F.when(valid, F.col("_description")).alias("description"),
         F.when(valid, F.col("_category")).alias("category"))
-    typed_nulls = [F.lit(None).cast(t).alias(c) for c, t in
-                   [("id", "long"), ("name", "string"), ("price", "double"), ("brand", "string"),
-                    ("description", "string"), ("category", "string")]]
-    return out.unionByName(bad_files.select(*bad_files.columns, *typed_nulls))
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
