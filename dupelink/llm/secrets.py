@@ -31,19 +31,19 @@ NUMBERS = ["length", "changes", "covered", "path_signs", "digits"]
 def find_candidates(df: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
     """``row_id``, ``place`` (word number from 0), ``value`` and ``around``, the words beside it.
 
-    One row per word with a candidate; of several in one word the first counts.
-    Null texts hold none.
+    One row per candidate; those in one word share its place.  Null texts hold none.
     """
     words = F.split(F.col("text"), r"\s+")
     beside = F.transform("words", lambda word, at: F.struct(
-        at.alias("place"), F.regexp_extract(word, CANDIDATE, 0).alias("value"),
+        at.alias("place"), F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)).alias("values"),
         F.transform(F.filter(F.array(*[F.try_element_at("words", at + 1 + step) if step > 0 else
                                        F.when(at + step >= 0, F.get("words", at + step)) for step in (-2, -1, 1)]),
                              lambda x: x.isNotNull() & (F.length(x) < 20)), F.lower).alias("around")))
     return (df.select(F.col(row_id).alias("row_id"), F.col(text).alias("text"))
             .where(F.col("text").rlike(CANDIDATE)).select("row_id", words.alias("words"))
-            .select("row_id", F.explode(F.filter(beside, lambda x: x["value"] != "")).alias("found"))
-            .select(F.col("row_id").alias(row_id), "found.*"))
+            .select("row_id", F.explode(F.filter(beside, lambda x: F.size(x["values"]) > 0)).alias("found"))
+            .select(F.col("row_id").alias(row_id), "found.place", F.explode("found.values").alias("value"),
+                    "found.around"))
 
 
 def _parts(value: str | Column) -> Column:

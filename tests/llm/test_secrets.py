@@ -30,3 +30,10 @@ def test_candidates_keep_their_places(spark):
     assert [(r["doc_id"], r["place"]) for r in rows] == [(1, 2), (5, 0), (5, 0)]
     assert rows[0]["value"] == "key=" + "A1" * 12 and rows[0]["around"] == ["a", "b", "c"]
     assert secrets.find_candidates(df.limit(0)).collect() == []
+
+
+def test_all_candidates_of_one_word_are_found(spark):
+    # Invented values, as in JSON written without spaces.
+    df = spark.createDataFrame([(1, '{"a":"' + "A1" * 12 + '","b":"' + "b2" * 12 + '"} end')], "doc_id long, text string")
+    rows = secrets.find_candidates(df).collect()
+    assert sorted((r["place"], r["value"]) for r in rows) == [(0, "A1" * 12), (0, "b2" * 12)]
