@@ -150,6 +150,19 @@ def link_fingerprints(distinct: DataFrame, reach: int) -> DataFrame:
             .groupBy("shard").applyInPandas(link, "lid long, rid long"))
 
 
+def _grouped_texts(df: DataFrame, text: str, row_id: str, width: int, reach: int) -> DataFrame:
+    """``id``, ``text_key`` (a hash of the text), ``print`` and ``component_id`` of every row."""
+    checkpoint_root(df.sparkSession)
+    prints = df.select(F.col(row_id).alias("id"), F.xxhash64(text).alias("text_key"),
+                       fingerprint_column(text, width).alias("print")).checkpoint()
+    distinct = (prints.where(F.col("id").isNotNull())
+                .groupBy("print").agg(F.min("id").alias("id")).checkpoint())
+    groups = connected_components(distinct.select("id"), link_fingerprints(distinct, reach))
+    named = (distinct.join(groups, "id")
+             .select("print", F.col("cluster_id").alias("component_id")).checkpoint())
+    return prints.join(named, "print", "left")
+
+
 def near_duplicate_groups(df: DataFrame, text: str = "text", row_id: str = "doc_id",
                           width: int = 3, reach: int = 3) -> DataFrame:
     """``row_id``, ``print`` and ``component_id``, the smallest id reachable by links.
@@ -158,22 +171,18 @@ def near_duplicate_groups(df: DataFrame, text: str = "text", row_id: str = "doc_
     Rows with a null id belong to the group of their fingerprint but never name
     it; a fingerprint that only such rows have gets a null group.
     """
-    checkpoint_root(df.sparkSession)
-    prints = df.select(F.col(row_id), fingerprint_column(text, width).alias("print")).checkpoint()
-    distinct = (prints.where(F.col(row_id).isNotNull())
-                .groupBy("print").agg(F.min(row_id).alias("id")).checkpoint())
-    groups = connected_components(distinct.select("id"), link_fingerprints(distinct, reach))
-    named = (distinct.join(groups, "id")
-             .select("print", F.col("cluster_id").alias("component_id")).checkpoint())
-    return prints.join(named, "print", "left").select(row_id, "print", "component_id")
+    return _grouped_texts(df, text, row_id, width, reach).select(
+        F.col("id").alias(row_id), "print", "component_id")
 
 
 def drop_near_duplicates(df: DataFrame, text: str = "text", row_id: str = "doc_id",
                          width: int = 3, reach: int = 3) -> DataFrame:
     """``df`` with one document of each group, that of the smallest id.
 
-    Documents without an id are kept.
+    Documents without an id are kept.  Texts that share an id are judged each by
+    itself; rows that repeat both id and text stay or go together.
     """
-    dropped = (near_duplicate_groups(df, text, row_id, width, reach)
-               .where(F.col(row_id) != F.col("component_id")).select(row_id))
-    return df.join(dropped, row_id, "left_anti").select(*df.columns)
+    dropped = (_grouped_texts(df, text, row_id, width, reach).where("id != component_id")
+               .select(F.col("id").alias("dropped_id"), F.col("text_key").alias("dropped_key")))
+    same = (df[row_id] == dropped["dropped_id"]) & (F.xxhash64(df[text]) == dropped["dropped_key"])
+    return df.join(dropped, same, "left_anti")
