@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from dupelink.llm import exact, mixing, simhash, toxicity
 from dupelink.llm.bpe import Tokenizer
-from dupelink.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM
+from dupelink.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, held_out
 from dupelink.session import scratch_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents scored below the toxicity limit; null and empty texts stay."""
-    model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Documents scored below the toxicity limit, learnt from labels that aren't held out for testing."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
+    model = toxicity.learn_toxicity(docs, labels)
     return (docs.withColumn("_found", model.score("text"))
             .where(F.col("_found.score") < TOXIC_FROM).select(*docs.columns))
 

@@ -24,7 +24,7 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _held_out():
+def held_out():
     """Whether a document is kept out of training, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
@@ -58,8 +58,8 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels that aren't held out."""
     documents = _table(spark, sf_dir, "documents")
-    model = toxicity.learn_toxicity(documents, _table(spark, sf_dir, "labels").where(~_held_out()))
-    scored = documents.select("doc_id", _held_out().alias("held_out"), model.score("text").alias("found"))
+    model = toxicity.learn_toxicity(documents, _table(spark, sf_dir, "labels").where(~held_out()))
+    scored = documents.select("doc_id", held_out().alias("held_out"), model.score("text").alias("found"))
     return scored.select("doc_id", "held_out", F.col("found.score").alias("score"),
                          (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"),
                          F.col("found.passages").alias("passages"))
