@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dupelink.functions.regex import to_java
-from dupelink.functions.rules import (BRAND_PATTERN, COLOR_PATTERN, MISSING_TEXT,
+from dupelink.functions.rules import (ALIASES, BRAND_PATTERN, COLOR_PATTERN, MISSING_TEXT,
                                       MODEL_PATTERNS, TITLE_PATTERNS)
 from dupelink.functions.text import clean_text, strip_spaces
 
@@ -108,11 +108,11 @@ def offer_key_from_clean(clean_name: Column, clean_brand: Column) -> Column:
     return collapse_key(offer_features(clean_name, clean_brand), empty_as_null=False)
 
 
-def with_clean_fields(df, name: str = "name", brand: str = "brand"):
+def with_clean_fields(df, name: str = "name", brand: str = "brand", aliases=ALIASES):
     """Add ``clean_name`` and ``clean_brand`` in a projection of their own.
 
     Keeping the cleaned text in its own projection lets every extractor read
     it instead of repeating the alias fold once per extractor.
     """
-    return df.withColumns({"clean_name": clean_text(F.col(name)),
-                           "clean_brand": clean_text(F.col(brand))})
+    return df.withColumns({"clean_name": clean_text(F.col(name), aliases),
+                           "clean_brand": clean_text(F.col(brand), aliases)})

@@ -25,17 +25,20 @@ def normalize_text(c: Column | str) -> Column:
 
 
 def alias_rules(aliases: list[tuple[str, list[str]]] = ALIASES) -> Column:
-    """The alias table as a literal array of (alias, pattern, canonical) in application order."""
+    """The alias table as a literal array of (number, alias, pattern, canonical) in application order."""
     rules = []
     for canonical, variants in aliases:
+        # In a replacement, backslash and dollar sign have a meaning of their own.
+        written = canonical.replace("\\", "\\\\").replace("$", "\\$")
         for variant in variants:
-            rules.append(F.struct(F.lit(variant).alias("alias"),
+            rules.append(F.struct(F.lit(len(rules) + 1).alias("number"), F.lit(variant).alias("alias"),
                                   F.lit(literal_word_pattern(variant)).alias("pattern"),
-                                  F.lit(canonical).alias("canonical")))
+                                  F.lit(written).alias("canonical")))
     return F.array(*rules)
 
 
-def apply_aliases(c: Column | str, aliases: list[tuple[str, list[str]]] = ALIASES) -> Column:
+def apply_aliases(c: Column | str, aliases: list[tuple[str, list[str]]] = ALIASES,
+                  without: Column | None = None) -> Column:
     """Replace whole-word variants by canonical terms, rule after rule.
 
     A fold over the ordered rule array keeps rule order, and each rule runs its
@@ -43,16 +46,38 @@ def apply_aliases(c: Column | str, aliases: list[tuple[str, list[str]]] = ALIASE
     rule can only fire after some variant is present, so a text that holds no
     variant at all comes out unchanged: one scan for any variant lets such
     rows skip the fold, whose per-rule step is the expensive part.
+    ``without`` is the number (from 1) of a rule to leave out.
     """
     text = _col(c)
-    folded = F.aggregate(
-        alias_rules(aliases), text,
-        lambda acc, r: F.when(acc.contains(r["alias"]),
-                              F.regexp_replace(acc, r["pattern"], r["canonical"]))
-        .otherwise(acc))
+    if not aliases:
+        return text
+
+    def step(acc: Column, rule: Column) -> Column:
+        fires = acc.contains(rule["alias"])
+        if without is not None:
+            fires = fires & (rule["number"] != without)
+        return F.when(fires, F.regexp_replace(acc, rule["pattern"], rule["canonical"])).otherwise(acc)
+
+    folded = F.aggregate(alias_rules(aliases), text, step)
     return F.when(text.rlike(any_variant_pattern(aliases)), folded).otherwise(text)
 
 
+def rewriting_rules(c: Column | str, aliases: list[tuple[str, list[str]]] = ALIASES) -> Column:
+    """Numbers (from 1) of the alias rules that change the text at their turn; none for NULL."""
+    text, none = _col(c), F.array().cast("array<int>")
+
+    def step(state: Column, rule: Column) -> Column:
+        before, fired = state["text"], state["fired"]
+        after = F.when(before.contains(rule["alias"]),
+                       F.regexp_replace(before, rule["pattern"], rule["canonical"])).otherwise(before)
+        return F.struct(after.alias("text"), F.when(after != before, F.concat(fired, F.array(rule["number"])))
+                        .otherwise(fired).alias("fired"))
+
+    folded = F.aggregate(alias_rules(aliases), F.struct(text.alias("text"), none.alias("fired")), step,
+                         lambda state: state["fired"])
+    return F.when(text.rlike(any_variant_pattern(aliases)), folded).otherwise(none)
+
+
 def any_variant_pattern(aliases: list[tuple[str, list[str]]] = ALIASES) -> str:
     """A regular expression that finds any alias variant as a plain substring.
 
@@ -70,9 +95,9 @@ def any_variant_pattern(aliases: list[tuple[str, list[str]]] = ALIASES) -> str:
     return "|".join(alternatives)
 
 
-def clean_text(c: Column | str) -> Column:
+def clean_text(c: Column | str, aliases: list[tuple[str, list[str]]] = ALIASES) -> Column:
     """The cleaning the product key uses: normalize, then apply the alias rules."""
-    return apply_aliases(normalize_text(c))
+    return apply_aliases(normalize_text(c), aliases)
 
 
 def strip_spaces(c: Column) -> Column:

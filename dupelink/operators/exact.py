@@ -24,7 +24,8 @@ def order_key(ts: Column | None, id_col: Column) -> Column:
     id_part = id_col.cast("decimal(20,0)") + F.lit(str(2**63)).cast("decimal(20,0)")
     if ts is None:
         return id_part.cast("decimal(38,0)")
-    micros = F.unix_micros(ts).cast("decimal(20,0)")
+    # Rows without a time (a CSV file may lack the column) count as the oldest.
+    micros = F.coalesce(F.unix_micros(ts), F.lit(0)).cast("decimal(20,0)")
     return (micros * F.lit(str(10**19)).cast("decimal(20,0)") + id_part).cast("decimal(38,0)")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dupelink.sources.exports import parse_offer_exports
 from dupelink.sources.feeds import merge_versions, parse_feed_files, rejects, valid_records
 from dupelink.sources.tables import offers, read_table
 
@@ -26,3 +27,8 @@ def merge_feeds_into_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The offers table with every valid feed record merged in by id, latest version winning."""
     records = valid_records(_parsed(spark, tables_dir))
     return merge_versions(offers(spark, tables_dir), records)
+
+
+def read_offer_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers of exported CSV files, found by column name, with the values that can't be read."""
+    return parse_offer_exports(read_table(spark, tables_dir, "offer_exports"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dupelink.functions.features import collapse_key, offer_key_from_clean, title_features, with_clean_fields
-from dupelink.functions.rules import BLOCK_CAP, OFFER_THRESHOLD, TITLE_THRESHOLD
+from dupelink.functions.rules import ALIASES, BLOCK_CAP, OFFER_THRESHOLD, TITLE_THRESHOLD
 from dupelink.functions.similarity import braun_blanquet
 from dupelink.functions.text import token_set
 from dupelink.operators.blocking import block_report, candidate_pairs
@@ -47,12 +47,13 @@ def keyed_titles(titles: DataFrame) -> DataFrame:
     return keyed.withColumn("join_key", F.coalesce(F.col("block_key"), F.lit(NULL_KEY_SENTINEL)))
 
 
-def keyed_offers(offers: DataFrame, with_tokens: bool = True, extra: list[str] | None = None) -> DataFrame:
+def keyed_offers(offers: DataFrame, with_tokens: bool = True, extra: list[str] | None = None,
+                 aliases: list[tuple[str, list[str]]] = ALIASES) -> DataFrame:
     """``id``, ``block_key`` (never NULL, '' when unkeyed), optionally ``tokens``, and any
-    ``extra`` offer columns to carry along."""
+    ``extra`` offer columns to carry along; ``aliases`` are the rules that clean the text."""
     extra = list(extra or [])
     base_cols = ["id", "name", "brand"] + [c for c in extra if c not in ("id", "name", "brand")]
-    clean = with_clean_fields(spread_input(offers.select(*base_cols)))
+    clean = with_clean_fields(spread_input(offers.select(*base_cols)), aliases=aliases)
     cols = [F.col("id"), offer_key_from_clean(F.col("clean_name"), F.col("clean_brand")).alias("block_key")]
     if with_tokens:
         cols.append(token_set(F.col("name")).alias("tokens"))

@@ -33,24 +33,24 @@ MISSING_MARKERS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
 
 # One record: runs of unquoted text and quoted segments up to a line feed,
 # or, after a quote that never closes, everything to the end of the body.
-_RECORD = r'((?:[^"\n]++|"[^"]*+")*+(?:"[^"]*+\z)?)(?:\n|\z)'
+RECORD = r'((?:[^"\n]++|"[^"]*+")*+(?:"[^"]*+\z)?)(?:\n|\z)'
 # One field: starts at the beginning or right after a comma.
-_FIELD = r'(?:^|(?<=,))((?:[^",]++|"[^"]*+")*+)'
+FIELD = r'(?:^|(?<=,))((?:[^",]++|"[^"]*+")*+)'
 _INTEGER = r"^-?[0-9]+\z"
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 REASONS = ["bad_header", "unterminated", "field_count", "bad_id", "bad_price"]
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
     inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
     # Loop over runs, not characters: Java recurses once per loop iteration.
     quoted = field.rlike(r'^"(?:[^"]++|"")*+"$')
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
-def _value(field: Column) -> Column:
-    v = _unquote(field)
+def field_value(field: Column) -> Column:
+    v = unquote(field)
     return F.when(v.isin(*MISSING_MARKERS), F.lit(None).cast("string")).otherwise(v)
 
 
@@ -69,7 +69,7 @@ def parse_feed_files(feed_files: DataFrame) -> DataFrame:
         "_header": F.regexp_replace(F.regexp_extract(F.col("_body"), r"^([^\n]*)", 1), r"\r$", ""),
         "_rest": F.regexp_replace(F.col("_body"), r"^[^\n]*(?:\n|\z)", ""),
     })
-    chunks = F.regexp_extract_all(F.col("_rest"), F.lit(_RECORD), 1)
+    chunks = F.regexp_extract_all(F.col("_rest"), F.lit(RECORD), 1)
     # A record's text without its final line end; empty lines are skipped.
     texts = F.filter(F.transform(chunks, lambda c: F.regexp_replace(c, r"\r$", "")),
                      lambda t: t != "")
@@ -81,9 +81,9 @@ def parse_feed_files(feed_files: DataFrame) -> DataFrame:
     records = records.withColumn("record_no", number).drop("_pos")
 
     quotes = F.length("raw") - F.length(F.regexp_replace("raw", '"', ""))
-    fields = F.regexp_extract_all(F.col("raw"), F.lit(_FIELD), 1)
+    fields = F.regexp_extract_all(F.col("raw"), F.lit(FIELD), 1)
     parsed = records.withColumns({"_unterminated": (quotes % 2) == 1, "_fields": fields})
-    values = {name: _value(F.try_element_at("_fields", F.lit(i + 1))) for i, name in enumerate(FIELDS)}
+    values = {name: field_value(F.try_element_at("_fields", F.lit(i + 1))) for i, name in enumerate(FIELDS)}
     parsed = parsed.withColumns({f"_{k}": v for k, v in values.items()})
     id_ok = F.col("_id").isNotNull() & F.col("_id").rlike(_INTEGER) & F.col("_id").try_cast("long").isNotNull()
     price_ok = F.col("_price").isNull() | F.col("_price").rlike(_DECIMAL)

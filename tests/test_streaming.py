@@ -76,10 +76,10 @@ def test_matching_stream_withdraws_pairs_of_blocks_reaching_the_cap(spark, tmp_p
         stamp = T0 + dt.timedelta(hours=k)
         return [(i, "Kingston A400 8GB", None, None, None, None, 1, stamp, stamp) for i in range(start, start + n)]
     land, state, ck = str(tmp_path / "land"), str(tmp_path / "state"), str(tmp_path / "ck")
-    spark.createDataFrame(load(0, 0, 60), SCHEMA).write.parquet(f"{land}/load=0")
+    spark.createDataFrame(load(0, 0, 60), SCHEMA).coalesce(1).write.parquet(f"{land}/load=0")
     matching.match_stream(_stream(spark, land), state, ck).awaitTermination()
     assert matching.current_matches(spark, state).count() == 60 * 59 // 2
-    spark.createDataFrame(load(1, 60, 60), SCHEMA).write.parquet(f"{land}/load=1")
+    spark.createDataFrame(load(1, 60, 60), SCHEMA).coalesce(1).write.parquet(f"{land}/load=1")
     matching.match_stream(_stream(spark, land), state, ck).awaitTermination()
     assert matching.current_matches(spark, state).count() == 0
 
