@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from dupelink.operators.exact import group_heads
 from dupelink.plans import exact, features, offers as offer_jobs
 from dupelink.plans.matching import keyed_offers, match_offers_df
 
@@ -41,8 +42,12 @@ def _formatted(df):
 
 
 def test_exact_pairs_hash_aggregate_digests_once(spark, small):
-    plan = _formatted(exact.exact_record_pairs(spark.read.parquet(f"{small}/offers.parquet")))
-    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    offers = spark.read.parquet(f"{small}/offers.parquet")
+    # First occurrences are found and pinned before the listing is joined.
+    heads = _formatted(group_heads(offers.select("id", "loaded_at", F.col("name").alias("key")), "key", ["loaded_at"], "id"))
+    assert "HashAggregate" in heads and "SortAggregate" not in heads
+    plan = _formatted(exact.exact_record_pairs(offers))
+    assert "SortAggregate" not in plan
     # The keyed rows are pinned, so the digest is not recomputed by this plan.
     assert "sha2(" not in plan
 
