@@ -40,3 +40,26 @@ def test_changed_notice_is_found_and_clean_text_is_not(documents):
     assert rows[2]["labels"] == rows[3]["labels"] == ""
     assert rows[4]["score"] == rows[None]["score"] == 1
     assert licenses.license_summary(documents([(1, "a", "s")]).limit(0)).count() == 0
+
+
+def test_reference_lines_and_changed_words(documents):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "This work is licensed under the GMU General Public License.": "gpl",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl",
+        "Released under the GNU Affero General Public Licence": "agpl",
+        "Use is governed by a 3-clause BSD license": "bsd",
+        "See the Mozilla Public License, v. 2.0": "mpl",
+        "This work is licensed under the Creative Commons Attribution": "cc-by",
+        "This work is licensed under a Creative Commons Attribute 4.0": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License": "cc-by-sa",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation": "lgpl",
+        "This work is licensed under a contract with the publisher": "",
+        "This work is licensed under the terms of the seller": "",
+        "GNU tools for the general public": "",
+    }
+    rows = licenses.license_summary(documents([(i, f"one two {line} three", "s") for i, line in enumerate(lines)]))
+    assert {list(lines)[r["doc_id"]]: r["labels"] for r in rows.collect()} == lines
