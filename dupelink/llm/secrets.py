@@ -1,9 +1,10 @@
 """Find credentials in texts and remove false alarms with a random forest.
 
-Any long run of key-like characters is a candidate: keys and passwords, but also
-digests, paths, numbers and long words.  A forest trained on findings that people
-have labelled tells them apart by length, changes between kinds of characters, the
-part that dictionary words cover, path signs and the words around.
+Any long run of key-like characters is a candidate, and so is a value of any length
+and any signs that is assigned to a name or stands as the password in a URL: keys and
+passwords, but also digests, paths, numbers and words.  A forest trained on labelled
+findings tells them apart by length, changes between kinds of characters, the part
+that dictionary words cover, path signs and the words around.
 """
 
 from __future__ import annotations
@@ -16,6 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = r"[A-Za-z0-9+/_=.\-]{20,}"
+# A value ends at a quote, at the next assignment, or at the signs that close a word.
+_NEXT = r"""[&;,][\w\-]+["']?[=:]"""
+_VALUE = rf"""(?:(?!{_NEXT})[^\s"'`])+?(?=["'`]|[,;)\]}}]*$|{_NEXT})"""
+# name=value in one word; a value whose name stands in the words before; the password in ://user:password@host.
+ASSIGNMENT = rf"""(?:^|(?<![\w/.\-])-{{0,2}}[A-Za-z_][\w.\-]*["'\])]{{0,3}})(?::=|=>|==?|:(?!//))["'`]?{_VALUE}"""
+AFTER_SIGN = rf"""^["'`(\[{{]*({_VALUE})"""
+LOGIN = r"""://[^\s/:@]*:([^\s/"'`]+)@"""
+# Names that speak of credentials.
+SECRET_NAME = "pass|pwd|secret|token|key|auth|cred|login"
 # Places where one kind of character (small, capital, digit, sign) follows another.
 CHANGE = (r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
           r"|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])")
@@ -25,25 +35,46 @@ NEIGHBOUR_SLOTS = 64
 WORD_TEXTS = 5
 # Labelled findings that the forest is trained on.
 SAMPLE_FINDINGS = 50_000
-NUMBERS = ["length", "changes", "covered", "path_signs", "digits"]
+NUMBERS = ["length", "changes", "covered", "path_signs", "digits", "named"]
+
+
+def _values(word: Column, before: Column) -> Column:
+    """``value`` and ``name`` of the candidates in a word; the name is null where it isn't in the word."""
+    found = lambda value, name=F.lit(None).cast("string"): F.struct(value.alias("value"), name.alias("name"))
+    none = F.array().cast("array<struct<value:string,name:string>>")
+    runs = F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0))
+    inside = F.transform(F.regexp_extract_all(word, F.lit(ASSIGNMENT), F.lit(0)), lambda x: found(
+        F.regexp_extract(x, r"""^[^=:]*(?::=|=>|==?|:)["'`]?(.*)$""", 1),
+        F.lower(F.regexp_extract(x, r"^[\w.\-]*", 0))))
+    login = F.transform(F.regexp_extract_all(word, F.lit(LOGIN), F.lit(1)), lambda x: found(x, F.lit("login")))
+    assigned = F.concat(
+        F.when(word.contains("=") | word.contains(":"), F.concat(inside, login)).otherwise(none),
+        F.when(before.endswith("=") | before.endswith(":") | before.endswith("=>"),
+               F.array(found(F.regexp_extract(word, AFTER_SIGN, 1)))).otherwise(none))
+    new = F.filter(assigned, lambda x: (x["value"] != "") & ~F.exists(runs, lambda run: run.contains(x["value"])))
+    return F.concat(F.transform(runs, lambda x: found(x)), new)
 
 
 def find_candidates(df: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
     """``row_id``, ``place`` (word number from 0), ``value`` and ``around``, the words beside it.
 
-    One row per candidate; those in one word share its place.  Null texts hold none.
+    One row per candidate; those in one word share its place.  A name that the value
+    is assigned to in the same word counts as a word beside it.  Null texts hold none.
     """
     words = F.split(F.col("text"), r"\s+")
-    beside = F.transform("words", lambda word, at: F.struct(
-        at.alias("place"), F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)).alias("values"),
-        F.transform(F.filter(F.array(*[F.try_element_at("words", at + 1 + step) if step > 0 else
-                                       F.when(at + step >= 0, F.get("words", at + step)) for step in (-2, -1, 1)]),
-                             lambda x: x.isNotNull() & (F.length(x) < 20)), F.lower).alias("around")))
+    values = F.transform("words", lambda word, at: F.struct(
+        at.alias("place"), _values(word, F.when(at > 0, F.get("words", at - 1))).alias("values")))
+    around = lambda at: F.transform(F.filter(F.array(*[F.get("words", at + step) for step in (-2, -1, 1)]),
+                                             lambda x: x.isNotNull() & (F.length(x) < 20)), F.lower)
+    held = F.transform(F.filter(values, lambda x: F.size(x["values"]) > 0), lambda x: F.struct(
+        x["place"].alias("place"), x["values"].alias("values"), around(x["place"]).alias("around")))
     return (df.select(F.col(row_id).alias("row_id"), F.col(text).alias("text"))
-            .where(F.col("text").rlike(CANDIDATE)).select("row_id", words.alias("words"))
-            .select("row_id", F.explode(F.filter(beside, lambda x: F.size(x["values"]) > 0)).alias("found"))
-            .select(F.col("row_id").alias(row_id), "found.place", F.explode("found.values").alias("value"),
-                    "found.around"))
+            .where(F.col("text").rlike(f"[=:]|{CANDIDATE}")).select("row_id", words.alias("words"))
+            .select("row_id", F.explode(held).alias("found"))
+            .select("row_id", "found.place", "found.around", F.explode("found.values").alias("one"))
+            .select(F.col("row_id").alias(row_id), "place", "one.value",
+                    F.when(F.col("one.name").isNull(), F.col("around"))
+                    .otherwise(F.concat("around", F.array("one.name"))).alias("around")))
 
 
 def _parts(value: str | Column) -> Column:
@@ -69,7 +100,8 @@ def describe(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
             .withColumn("changes", F.regexp_count("value", F.lit(CHANGE)) / F.col("length"))
             .withColumn("covered", F.coalesce(F.col("known") / F.col("length"), F.lit(0.0)))
             .withColumn("path_signs", F.regexp_count("value", F.lit(r"[/.\\]")))
-            .withColumn("digits", F.regexp_count("value", F.lit("[0-9]")) / F.col("length")).drop("known"))
+            .withColumn("digits", F.regexp_count("value", F.lit("[0-9]")) / F.col("length"))
+            .withColumn("named", F.exists("around", lambda x: x.rlike(SECRET_NAME)).cast("int")).drop("known"))
 
 
 def train_forest(described: DataFrame, label: str = "label", seed: int = 3) -> PipelineModel:

@@ -37,3 +37,23 @@ def test_all_candidates_of_one_word_are_found(spark):
     df = spark.createDataFrame([(1, '{"a":"' + "A1" * 12 + '","b":"' + "b2" * 12 + '"} end')], "doc_id long, text string")
     rows = secrets.find_candidates(df).collect()
     assert sorted((r["place"], r["value"]) for r in rows) == [(0, "A1" * 12), (0, "b2" * 12)]
+
+
+def test_short_and_signed_values_are_found_where_assigned(spark):
+    # All credentials here are made up for the test.
+    texts = {
+        'password = "hunter2!" end': ["hunter2!"],
+        "db_pw: s3cr@t$x, next": ["s3cr@t$x"],
+        "--password=pa$$w0rd": ["pa$$w0rd"],
+        '{"user":"ann","pin":"12;4"}': ["12;4", "ann"],
+        "x?user=ann&pw=q!7&z=1": ["1", "ann", "q!7"],
+        "see postgres://app:p@ss!@db.example/main now": ["p@ss!"],
+        "see https://example.org/a now": [],
+        'key = "abcdefghij0123456789!@$xyz"': ["abcdefghij0123456789", "abcdefghij0123456789!@$xyz"],
+        "plain words only": [],
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {text: [] for text in texts}
+    for row in secrets.find_candidates(df).collect():
+        found[list(texts)[row["doc_id"]]].append(row["value"])
+    assert {text: sorted(values) for text, values in found.items()} == texts
