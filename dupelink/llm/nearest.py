@@ -6,21 +6,23 @@ the offset's length and how well the signs point its way.  From these the inner
 product with a query is estimated by counting bits, and its error is bounded.  Only
 vectors whose bound lets them into a query's best are measured exactly.
 
-Queries go over the index in blocks of bounded size.  Each task keeps the best few
-per query, so what is shuffled does not grow with the vectors in a task.
+Queries go over the index in blocks of bounded size, and what a block finds is written
+before the next one is fetched, so the driver holds one block at a time.  Each task keeps
+the best few per query, so what is shuffled does not grow with the vectors in a task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dupelink.session import scratch_dir
+
 BLOCK_QUERIES = 1024
 QUERY_BITS = 4
 # Standard errors of the estimate that a bound allows for.
@@ -134,16 +136,18 @@ def search(index: DataFrame, is_query: Column, k: int) -> DataFrame:
     center = np.array(index.schema["vector"].metadata["center"])
     queries = index.where(is_query).select("id", "vector")
     blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
-    parts = []
+    folder, written = scratch_dir(index.sparkSession, "nearest"), False
     for number in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).toPandas()
         if len(rows):
             block = QueryBlock(rows["id"].to_numpy(), np.stack(rows["vector"]), center)
-            parts.append(index.mapInPandas(lambda batches, block=block: iter([block.scan(batches, k)]),
-                                           "query long, id long, distance double"))
-    if not parts:
+            found = index.mapInPandas(lambda batches, block=block: iter([block.scan(batches, k)]),
+                                      "query long, id long, distance double")
+            found.write.mode("append").parquet(folder)
+            written = True
+    if not written:
         return index.select(F.col("id").alias("query"), F.lit(1).alias("rank"), "id",
                             F.col("length").alias("distance")).limit(0)
     nearest = Window.partitionBy("query").orderBy("distance", "id")
-    return (reduce(DataFrame.unionAll, parts).withColumn("rank", F.row_number().over(nearest))
+    return (index.sparkSession.read.parquet(folder).withColumn("rank", F.row_number().over(nearest))
             .where(F.col("rank") <= k).select("query", "rank", "id", "distance"))

@@ -32,3 +32,12 @@ def test_few_or_no_vectors(spark):
     rows = sorted(nearest.search(index, F.col("id") == 0, 10).collect())
     assert [(r["rank"], r["id"], r["distance"]) for r in rows] == [(1, 1, 0.0), (2, 2, 2.0)]
     assert nearest.search(nearest.build_index(df.limit(0), "v", "id"), F.lit(True), 10).count() == 0
+
+
+def test_plan_does_not_grow_with_the_queries(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 10)
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "id long, v array<double>")
+    found = nearest.search(nearest.build_index(df, "v", "id"), F.lit(True), 1)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" not in plan and "Union" not in plan
+    assert sorted(r["query"] for r in found.collect()) == list(range(40))
