@@ -3,7 +3,7 @@
 Toxic documents go first, then exact copies and near copies; what is left is
 mixed to source weights and encoded.  Each stage takes the documents that the one
 before it kept and returns the same columns, except the last, which returns token
-ids.  Stages are written as Parquet, so a lost executor costs one stage at most.
+ids and a digest of the text decoded from them.  Stages are written as Parquet, so a lost executor costs one stage at most.
 """
 
 from __future__ import annotations
@@ -49,10 +49,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
+    """Token ids of every document of the mix, and the digest of the text that they decode to."""
     tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     ids = docs.select("doc_id", "source", tokenizer.encode("text").alias("ids"))
-    return ids.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    return ids.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                      F.sha2(tokenizer.decode("ids").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [
