@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dupelink.llm import exact, licenses, mixing, nearest, pieces, sharding, simhash, toxicity
+from dupelink.llm import (alignment, exact, licenses, mixing, nearest, pieces, repeats, sharding, simhash, toxicity,
+                          whitening)
 from dupelink.llm.bpe import Tokenizer
 
 SOURCE_WEIGHTS = [5, 2, 1]
 TOXIC_FROM = 0.7
 SHARDS = 8
 TOKEN_LIMIT = 4096
+# Vector components become whole numbers: this many steps to one, counted from an offset.
+STEPS, OFFSET = 64, 1_000_000
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -100,3 +103,34 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding."""
     index = nearest.build_index(_table(spark, sf_dir, "embeddings"), "embedding", "vec_id")
     return nearest.search(index, F.col("id") % 100 == 0, 10).toDF("query_id", "rank", "vec_id", "score")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold."""
+    cleaned = repeats.remove_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed",
+                          F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = alignment.align_tokens(documents, _tokenizer_file("byte_bpe_50k.json"),
+                                   _tokenizer_file("piece_bpe_32k.model")).select("doc_id", "tokens.*")
+    return found.select("doc_id", *alignment.NUMBERS, F.when(F.col("n_a") == 0, "").otherwise(
+        F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whitened components of every usable embedding, with how well the whitening fits."""
+    usable = _table(spark, sf_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("c")).where(
+        F.forall("c", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))))
+    vectors = usable.select("vec_id", F.transform("c", lambda c: F.floor(c * STEPS) + OFFSET).alias("x"))
+    model = whitening.fit_whitening(vectors, "x")
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    rows = vectors.select("vec_id", model.apply("x").alias("found"))
+    return (rows.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"),
+                    F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                    F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
