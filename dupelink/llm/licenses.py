@@ -177,14 +177,17 @@ def _listed(label: Column) -> Column:
 
 
 def license_summary(df: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
-    """One row per row of ``df``: its words, phrases found and licence labels."""
+    """One row per row of ``df``: its words, phrases found and licence labels.
+
+    A notice within a longer one gives no label of its own, but a phrase always does.
+    """
     places = find_licenses(df, text, row_id)
     phrase = F.when(F.col("phrase"), F.col("first_word"))
     found = places.groupBy(F.col(row_id).alias("id"), F.col("text_key").alias("key")).agg(
         F.count(phrase).alias("n_base"), F.min(phrase).cast("long").alias("first_word"),
         F.max(phrase).cast("long").alias("last_word"),
         _listed(F.when(F.col("phrase"), F.col("label"))).alias("base_labels"),
-        _listed(F.when(~F.col("inner"), F.col("label"))).alias("labels"), F.max("cover").alias("score"))
+        _listed(F.when(F.col("phrase") | ~F.col("inner"), F.col("label"))).alias("labels"), F.max("cover").alias("score"))
     n_words = F.size(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0)))
     rows = df.select(row_id, F.xxhash64(text).alias("text_key"), n_words.cast("long").alias("n_words"))
     joined = rows.join(found, rows[row_id].eqNullSafe(found["id"]) & (rows["text_key"] == found["key"]), "left")

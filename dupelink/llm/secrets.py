@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = r"[A-Za-z0-9+/_=.\-]{20,}"
-# A value ends at a quote, at the next assignment, or at the signs that close a word.
+# A value ends at a quote, at the next assignment, or with the word; signs that close a word are cut off before.
+CLOSING = ",;)]}"
 _NEXT = r"""[&;,][\w\-]+["']?[=:]"""
-_VALUE = rf"""(?:(?!{_NEXT})[^\s"'`])+?(?=["'`]|[,;)\]}}]*$|{_NEXT})"""
+_VALUE = rf"""(?:(?!{_NEXT})[^\s"'`])+?(?=["'`]|$|{_NEXT})"""
 # name=value in one word; a value whose name stands in the words before; the password in ://user:password@host.
 ASSIGNMENT = rf"""(?:^|(?<![\w/.\-])-{{0,2}}[A-Za-z_][\w.\-]*["'\])]{{0,3}})(?::=|=>|==?|:(?!//))["'`]?{_VALUE}"""
 AFTER_SIGN = rf"""^["'`(\[{{]*({_VALUE})"""
@@ -31,8 +32,8 @@ CHANGE = (r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
           r"|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])")
 PART = r"[a-z]{3,}"
 NEIGHBOUR_SLOTS = 64
-# A word is in the dictionary if this many texts hold it.
-WORD_TEXTS = 5
+# A word is in the dictionary if this part of all texts holds it, and two texts at least.
+WORD_SHARE = 1 / 2000
 # Labelled findings that the forest is trained on.
 SAMPLE_FINDINGS = 50_000
 NUMBERS = ["length", "changes", "covered", "path_signs", "digits", "named"]
@@ -43,6 +44,7 @@ def _values(word: Column, before: Column) -> Column:
     found = lambda value, name=F.lit(None).cast("string"): F.struct(value.alias("value"), name.alias("name"))
     none = F.array().cast("array<struct<value:string,name:string>>")
     runs = F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0))
+    word = F.rtrim(word, F.lit(CLOSING))
     inside = F.transform(F.regexp_extract_all(word, F.lit(ASSIGNMENT), F.lit(0)), lambda x: found(
         F.regexp_extract(x, r"""^[^=:]*(?::=|=>|==?|:)["'`]?(.*)$""", 1),
         F.lower(F.regexp_extract(x, r"^[\w.\-]*", 0))))
@@ -82,11 +84,12 @@ def _parts(value: str | Column) -> Column:
 
 
 def learn_dictionary(df: DataFrame, candidates: DataFrame, text: str = "text") -> DataFrame:
-    """Of the letter runs in the candidates, those that stand as words in several texts."""
+    """Of the letter runs in the candidates, those that stand as words in WORD_SHARE of the texts."""
+    texts = max(2, WORD_SHARE * df.count())
     parts = candidates.select(F.explode(_parts("value")).alias("word")).distinct()
     words = df.select(F.explode(F.array_distinct(_parts(text))).alias("word"))
     return (words.join(parts, "word", "left_semi").groupBy("word").count()
-            .where(F.col("count") >= WORD_TEXTS).select("word"))
+            .where(F.col("count") >= texts).select("word"))
 
 
 def describe(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -104,8 +107,15 @@ def describe(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
             .withColumn("named", F.exists("around", lambda x: x.rlike(SECRET_NAME)).cast("int")).drop("known"))
 
 
-def train_forest(described: DataFrame, label: str = "label", seed: int = 3) -> PipelineModel:
-    """Fit the forest on at most SAMPLE_FINDINGS described findings with a 0 or 1 ``label``."""
+def train_forest(described: DataFrame, label: str = "label", seed: int = 3) -> PipelineModel | float:
+    """Fit the forest on at most SAMPLE_FINDINGS described findings with a 0 or 1 ``label``.
+
+    Without findings of both labels there is nothing to tell apart; the result is then the one
+    score that all candidates get: the share of secrets, counting half a finding of each label more.
+    """
+    counts = described.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).first()
+    if not all(counts):
+        return (counts[0] + 0.5) / (sum(counts) + 1)
     sample = (described.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
               .orderBy(F.xxhash64("value", "around"), "value").limit(SAMPLE_FINDINGS))
     return Pipeline(stages=[
@@ -115,8 +125,10 @@ def train_forest(described: DataFrame, label: str = "label", seed: int = 3) -> P
     ]).fit(sample)
 
 
-def score_candidates(described: DataFrame, forest: PipelineModel) -> DataFrame:
+def score_candidates(described: DataFrame, forest: PipelineModel | float) -> DataFrame:
     """Add ``score``, how likely each candidate is a real secret, from 0 to 1."""
+    if isinstance(forest, float):
+        return described.withColumn("score", F.lit(forest))
     made = ("neighbours", "features", "rawPrediction", "probability", "prediction")
     return (forest.transform(described)
             .withColumn("score", F.get(vector_to_array("probability"), F.lit(1))).drop(*made))
@@ -125,7 +137,9 @@ def score_candidates(described: DataFrame, forest: PipelineModel) -> DataFrame:
 def scan_secrets(df: DataFrame, labelled: DataFrame, text: str = "text", row_id: str = "doc_id") -> DataFrame:
     """All candidates in ``df`` with their scores, after training on ``labelled`` texts.
 
-    ``labelled`` has ``text`` and ``label``: whether its candidates are secrets.
+    ``labelled`` has ``text`` and ``label``: whether its candidates are secrets.  Where these
+    are not of both kinds, all candidates get one score.  Only the text and the id of ``df``
+    are read, so other columns may have any names.
     """
     # Both are short next to the texts and read several times below.
     found = find_candidates(df, text, row_id).checkpoint()

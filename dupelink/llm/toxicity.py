@@ -29,8 +29,9 @@ WORD = re.compile(r"[^\W\d_]+")
 # Labelled texts to learn from, and words the lexicon may hold.
 SAMPLE_TEXTS = 40_000
 LEXICON_WORDS = 50_000
-# Texts' worth of prior, spread over the words by their frequency.
-PRIOR_TEXTS = 500.0
+# Texts' worth of prior, spread over the words by their frequency: this times the root of
+# the number of texts, so that the prior fades as the sample grows but never outweighs it.
+PRIOR_WEIGHT = 2.5
 # A word counts if its log-odds are this high even two standard errors down.
 LEAST_ODDS = 1.0
 # Cost of an ordinary word: about its log-odds when one word in fifty of a
@@ -141,9 +142,10 @@ def learn_lexicon(labelled: DataFrame, toxic_texts: int, clean_texts: int) -> Le
               .mapInPandas(_count_words, "word string, toxic long, clean long")
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where("toxic > 1"))
-    prior = (F.col("toxic") + F.col("clean")) * (PRIOR_TEXTS / (toxic_texts + clean_texts))
+    prior_texts = PRIOR_WEIGHT * math.sqrt(toxic_texts + clean_texts)
+    prior = (F.col("toxic") + F.col("clean")) * (prior_texts / (toxic_texts + clean_texts))
     toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
-    odds = (F.log(toxic / (toxic_texts + PRIOR_TEXTS)) - F.log(clean / (clean_texts + PRIOR_TEXTS)))
+    odds = (F.log(toxic / (toxic_texts + prior_texts)) - F.log(clean / (clean_texts + prior_texts)))
     sure = odds - 2 * F.sqrt(1 / toxic + 1 / clean)
     kept = (counts.select("word", odds.alias("odds"), sure.alias("sure"))
             .where(F.col("sure") >= LEAST_ODDS)

@@ -1,4 +1,5 @@
 import random
+import time
 
 from dupelink.llm import secrets
 
@@ -57,3 +58,20 @@ def test_short_and_signed_values_are_found_where_assigned(spark):
     for row in secrets.find_candidates(df).collect():
         found[list(texts)[row["doc_id"]]].append(row["value"])
     assert {text: sorted(values) for text, values in found.items()} == texts
+
+
+def test_labels_of_one_kind_or_none_give_one_score(spark):
+    rows = [(i, f"some words key = \"{'ab12' * 6}\"", i % 2) for i in range(4)]  # made up for the test
+    df = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scores = lambda labelled: {r["score"] for r in secrets.scan_secrets(df, labelled).collect()}
+    assert scores(df.limit(0)) == {0.5}
+    assert scores(df.where("label = 1")) == {2.5 / 3}
+    assert secrets.scan_secrets(df.limit(0), df.limit(0)).collect() == []
+
+
+def test_long_runs_of_signs_take_linear_time(spark):
+    texts = ["a=" + "," * 200_000 + "x", "a=" + "&b" * 100_000, "a:" + ";)" * 100_000]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    start = time.monotonic()
+    secrets.find_candidates(df).collect()
+    assert time.monotonic() - start < 20

@@ -59,3 +59,10 @@ def test_odd_texts_and_missing_labels(spark, corpus):
         plain = toxicity.learn_toxicity(corpus, labels)
         assert all(0 <= r[0]["score"] <= 1 for r in odd.select(plain.score("text")).collect())
     assert corpus.limit(0).select(model.score("text")).collect() == []
+
+
+def test_a_few_hundred_labels_are_enough(corpus):
+    model = toxicity.learn_toxicity(corpus, corpus.where("doc_id < 300"))
+    held = corpus.where("doc_id >= 300").select("toxic", model.score("text").alias("s")).collect()
+    found = [bool(r["toxic"]) for r in held if r["s"]["score"] >= 0.7]
+    assert sum(found) >= 0.8 * sum(r["toxic"] for r in held) and sum(found) >= 0.95 * len(found)
