@@ -36,7 +36,9 @@ SPACE = "".join(c for c in map(chr, range(0x3100)) if regex.match(r"\s", c))
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 BREAK = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 PIECE_CHARS = 1 << 20
-CACHED_CHUNKS = 500_000
+# Memory for each half of the cache, and what an entry takes besides its chunk and ids.
+CACHED_BYTES = 1 << 26
+ENTRY_BYTES = 200
 # Bytes or ids that one result batch is made from, to bound a worker's memory.
 SLICE = 1 << 22
 
@@ -147,7 +149,7 @@ class _Chunks(dict):
 
     def __init__(self, bpe: ByteBPE):
         super().__init__()
-        self.bpe, self.older = bpe, {}
+        self.bpe, self.older, self.held = bpe, {}, 0
 
     def __missing__(self, chunk: str) -> bytes:
         packed = self.older.get(chunk)
@@ -157,10 +159,11 @@ class _Chunks(dict):
                 ids += self.bpe.merge(word.encode("utf-8", "replace"))
             packed = array("i", ids).tobytes()
         if len(chunk) <= 64:
-            if len(self) >= CACHED_CHUNKS:
-                self.older = self.copy()
+            if self.held >= CACHED_BYTES:
+                self.older, self.held = self.copy(), 0
                 self.clear()
             self[chunk] = packed
+            self.held += len(chunk) + len(packed) + ENTRY_BYTES
         return packed
 
 
@@ -212,7 +215,18 @@ class Tokenizer:
                     yield pa.array([bpe.decode(ids.values.to_numpy()) if ids.is_valid else None
                                     for ids in part], pa.string())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("ids array<int>, text string")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            bpe = ByteBPE(shared.value)
+            for texts in batches:
+                for part in slices(texts, pc.binary_length(texts)):
+                    ids = [bpe.encode(text.as_py()) for text in part]
+                    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    yield pa.StructArray.from_arrays(
+                        [pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(map(bpe.decode, ids), pa.string())],
+                        ["ids", "text"])
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: str | Column) -> Column:
         """Token ids (``array<int>``); an empty array for a null or empty text."""
@@ -221,3 +235,7 @@ class Tokenizer:
     def decode(self, ids: str | Column) -> Column:
         """Text of an id array; null for a null array."""
         return self._decode(ids)
+
+    def round_trip(self, text: str | Column) -> Column:
+        """``ids`` as from :meth:`encode`, and the ``text`` decoded from them, in one Python worker."""
+        return self._round_trip(text)

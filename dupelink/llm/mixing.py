@@ -99,9 +99,28 @@ def _place(row_id: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(row_id))
 
 
+def _planned(df: DataFrame, plan: DataFrame, source: str, row_id: str, seed: int) -> DataFrame:
+    """Each row as ``row``, with the plan's columns and ``times``, how often the mix takes it."""
+    rows = df.select(F.struct("*").alias("row"), F.col(source).alias("row_source"), _place(row_id, seed).alias("place"))
+    once_more = F.coalesce(F.col("place") <= F.col("last"), F.lit(False)).cast("long")
+    return (rows.join(plan, F.col("row_source").eqNullSafe(F.col("mix_source")))
+            .withColumn("times", F.col("whole") + once_more).drop("row_source", "place"))
+
+
 def repetitions(df: DataFrame, plan: DataFrame, source: str = "source", row_id: str = "doc_id",
                 seed: int = 1) -> DataFrame:
-    """``df`` with the plan's columns and ``times``, how often the mix takes each row."""
-    once_more = F.coalesce(_place(row_id, seed) <= F.col("last"), F.lit(False)).cast("long")
-    return (df.join(plan, df[source].eqNullSafe(plan["mix_source"]))
-            .withColumn("times", F.col("whole") + once_more))
+    """``df`` with the plan's columns and ``times``, how often the mix takes each row.
+
+    These replace columns of ``df`` that are called the same.
+    """
+    added = [*plan.columns, "times"]
+    kept = [c for c in df.columns if c.lower() not in added]
+    return _planned(df, plan, source, row_id, seed).select(
+        *[F.col("row").getField(c).alias(c) for c in kept], *added)
+
+
+def take(df: DataFrame, plan: DataFrame, source: str = "source", row_id: str = "doc_id", seed: int = 1) -> DataFrame:
+    """The rows of the mix, each as often as it is taken, with the columns of ``df`` alone."""
+    turns = F.sequence(F.lit(1).cast("long"), F.col("times"))
+    return (_planned(df, plan, source, row_id, seed).where("times > 0")
+            .select("row", F.explode(turns)).select("row.*"))

@@ -35,11 +35,11 @@ def held_out():
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokenizer = Tokenizer(spark, _tokenizer_file("byte_bpe_50k.json"))
-    ids = _table(spark, sf_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids").cast("binary"), 256).alias("decoded_sha256"))
+    coded = _table(spark, sf_dir, "documents").select("doc_id", tokenizer.round_trip("text").alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
