@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below the toxicity limit, learnt from labels that aren't held out for testing."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
     model = toxicity.learn_toxicity(docs, labels)
-    return (docs.withColumn("_found", model.score("text"))
-            .where(F.col("_found.score") < TOXIC_FROM).select(*docs.columns))
+    scored = docs.select(F.struct("*").alias("doc"), model.score("text").alias("found"))
+    return scored.where(F.col("found.score") < TOXIC_FROM).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,17 +43,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated, or left out, so that sources come near their target sizes."""
     weights = mixing.cycle_weights(docs, SOURCE_WEIGHTS)
     plan = mixing.plan_mixture(docs, weights, mixing.word_count("text"))
-    taken = mixing.repetitions(docs, plan).where("times > 0")
-    return (taken.withColumn("_turn", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times"))))
-            .select(*docs.columns))
+    return mixing.take(docs, plan)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix, and the digest of the text that they decode to."""
     tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    ids = docs.select("doc_id", "source", tokenizer.encode("text").alias("ids"))
-    return ids.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                      F.sha2(tokenizer.decode("ids").cast("binary"), 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", "source", tokenizer.round_trip("text").alias("coded"))
+    return coded.select("doc_id", "source", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids",
+                        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [
