@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dupelink.functions.regex import NOT_SPACE, SPACE_CHARS, WHITESPACE, WORD_CHARS, literal_text_pattern, literal_word_pattern
+from dupelink.functions.regex import (BOUNDARY, END_OF_WORD, NOT_SPACE, SPACE_CHARS, START_OF_WORD, WHITESPACE, WORD_CHARS,
+                                      literal_text_pattern, literal_word_pattern)
 from dupelink.functions.rules import ALIASES, MISSING_TEXT
 
 # Anything that is neither a word character nor white space.
@@ -37,19 +38,92 @@ def alias_rules(aliases: list[tuple[str, list[str]]] = ALIASES) -> Column:
     return F.array(*rules)
 
 
+def _is_word(text: str, at: int) -> bool:
+    """Whether a word character stands at that place; there is none outside the text."""
+    return 0 <= at < len(text) and (text[at].isalnum() or text[at] == "_")
+
+
+def _completes(canonical: str, variant: str) -> bool:
+    """Whether writing ``canonical`` between word boundaries can complete ``variant`` as whole words.
+
+    The two are laid over each other at every offset where they share a character.
+    They must agree there, and the variant's ends must be word boundaries: inside the
+    canonical term by its own characters, at its ends because a variant stood there.
+    """
+    for start in range(1 - len(variant), len(canonical)):
+        end = start + len(variant)
+        low, high = max(start, 0), min(end, len(canonical))
+        if (canonical[low:high] == variant[low - start:high - start]
+                and (start == 0 or _is_word(canonical, low) != (
+                    _is_word(canonical, start - 1) if start > 0 else _is_word(variant, -start - 1)))
+                and (end == len(canonical) or _is_word(canonical, high - 1) != (
+                    _is_word(canonical, end) if end < len(canonical) else _is_word(variant, len(canonical) - start)))):
+            return True
+    return False
+
+
+def rules_by_variant(aliases: list[tuple[str, list[str]]] = ALIASES) -> dict[str, list[int]]:
+    """For each variant, the numbers (from 1) of all rules that a text can need because it holds it.
+
+    These are the variant's own rules, those of variants that it begins with, and later
+    rules that the terms written by any of them can bring about.  A rule whose two sides
+    don't begin and end alike (word character or not) moves word boundaries, so all later
+    rules may follow from it.  Rules that replace a term by itself are never needed.
+    """
+    rules = [(canonical, variant) for canonical, variants in aliases for variant in variants]
+    variants = {variant for _, variant in rules}
+    follows = {c: {v for v in variants if _completes(c, v)} for c, _ in rules}
+    reached: list[set[int]] = [set()] * len(rules)
+    for i in reversed(range(len(rules))):
+        canonical, variant = rules[i]
+        alike = canonical and all(_is_word(canonical, at % len(canonical)) == _is_word(variant, at % len(variant))
+                                  for at in (0, -1))
+        later = range(i + 1, len(rules))
+        if canonical != variant:
+            reached[i] = {i + 1}.union(*(reached[j] for j in later if not alike or rules[j][1] in follows[canonical]))
+    needed = {v: sorted(set().union(*(reached[i] for i, (_, other) in enumerate(rules) if v.startswith(other))))
+              for v in variants}
+    return {v: numbers for v, numbers in needed.items() if numbers}
+
+
+def variant_pattern(variants: list[str]) -> str:
+    """A regular expression that captures, at every place, the longest variant that stands there as whole words.
+
+    Variants are grouped by their first character, so at each place the matcher
+    compares one character per group instead of trying every variant.
+    """
+    groups: dict[str, list[str]] = {}
+    for v in sorted(variants, key=len, reverse=True):
+        groups.setdefault(v[0], []).append(literal_text_pattern(v[1:]) + (END_OF_WORD if _is_word(v, len(v) - 1) else BOUNDARY))
+    found = {True: [], False: []}
+    for head, tails in sorted(groups.items()):
+        found[_is_word(head, 0)].append(f"{literal_text_pattern(head)}(?:{'|'.join(tails)})")
+    sides = [f"{edge}(?:{'|'.join(found[word])})" for word, edge in ((True, START_OF_WORD), (False, BOUNDARY)) if found[word]]
+    return f"(?=({'|'.join(sides)}))"
+
+
+def _needed_rules(text: Column, aliases: list[tuple[str, list[str]]]) -> Column:
+    """The rules that can change the text, in application order; NULL for NULL."""
+    needed, rules = rules_by_variant(aliases), alias_rules(aliases)
+    if not needed:
+        return F.when(text.isNotNull(), F.slice(rules, 1, 0))
+    lookup = F.create_map(*[x for v, numbers in needed.items() for x in (F.lit(v), F.array(*map(F.lit, numbers)))])
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(variant_pattern([*needed])), F.lit(1)))
+    numbers = F.array_distinct(F.flatten(F.transform(found, lambda v: F.element_at(lookup, v))))
+    return F.transform(F.array_sort(numbers), lambda n: F.get(rules, n - 1))
+
+
 def apply_aliases(c: Column | str, aliases: list[tuple[str, list[str]]] = ALIASES,
                   without: Column | None = None) -> Column:
     """Replace whole-word variants by canonical terms, rule after rule.
 
-    A fold over the ordered rule array keeps rule order, and each rule runs its
-    regular expression only when the text contains the variant literally.  A
-    rule can only fire after some variant is present, so a text that holds no
-    variant at all comes out unchanged: one scan for any variant lets such
-    rows skip the fold, whose per-rule step is the expensive part.
-    ``without`` is the number (from 1) of a rule to leave out.
+    One scan finds the variants that the text holds.  A table then tells which rules
+    these and the terms written for them can set off, and only those are run, in order;
+    the result is that of running all rules.  ``without`` is the number (from 1) of a
+    rule to leave out.
     """
     text = _col(c)
-    if not aliases:
+    if not any(variants for _, variants in aliases):
         return text
 
     def step(acc: Column, rule: Column) -> Column:
@@ -58,8 +132,7 @@ def apply_aliases(c: Column | str, aliases: list[tuple[str, list[str]]] = ALIASE
             fires = fires & (rule["number"] != without)
         return F.when(fires, F.regexp_replace(acc, rule["pattern"], rule["canonical"])).otherwise(acc)
 
-    folded = F.aggregate(alias_rules(aliases), text, step)
-    return F.when(text.rlike(any_variant_pattern(aliases)), folded).otherwise(text)
+    return F.aggregate(_needed_rules(text, aliases), text, step)
 
 
 def rewriting_rules(c: Column | str, aliases: list[tuple[str, list[str]]] = ALIASES) -> Column:
@@ -73,26 +146,8 @@ def rewriting_rules(c: Column | str, aliases: list[tuple[str, list[str]]] = ALIA
         return F.struct(after.alias("text"), F.when(after != before, F.concat(fired, F.array(rule["number"])))
                         .otherwise(fired).alias("fired"))
 
-    folded = F.aggregate(alias_rules(aliases), F.struct(text.alias("text"), none.alias("fired")), step,
-                         lambda state: state["fired"])
-    return F.when(text.rlike(any_variant_pattern(aliases)), folded).otherwise(none)
-
-
-def any_variant_pattern(aliases: list[tuple[str, list[str]]] = ALIASES) -> str:
-    """A regular expression that finds any alias variant as a plain substring.
-
-    Variants are grouped by their first character, so at each position the
-    matcher compares one character per group instead of trying every variant.
-    """
-    groups: dict[str, set[str]] = {}
-    for _, variants in aliases:
-        for v in variants:
-            groups.setdefault(v[0], set()).add(v[1:])
-    alternatives = []
-    for head, tails in sorted(groups.items()):
-        rest = "|".join(literal_text_pattern(t) for t in sorted(tails))
-        alternatives.append(f"{literal_text_pattern(head)}(?:{rest})")
-    return "|".join(alternatives)
+    return F.coalesce(F.aggregate(_needed_rules(text, aliases), F.struct(text.alias("text"), none.alias("fired")), step,
+                                  lambda state: state["fired"]), none)
 
 
 def clean_text(c: Column | str, aliases: list[tuple[str, list[str]]] = ALIASES) -> Column:

@@ -1,6 +1,8 @@
 """Column functions: cleaning, features, keys, tokens, fingerprints, price text."""
 
 import hashlib
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from dupelink.functions.fingerprints import double_text, fingerprint, record_fin
 from dupelink.functions.regex import to_java
 from dupelink.functions.similarity import braun_blanquet, jaccard
 from dupelink.functions.rules import ALIASES
-from dupelink.functions.text import (any_variant_pattern, apply_aliases, clean_text, normalize_text,
+from dupelink.functions.text import (apply_aliases, clean_text, normalize_text, rules_by_variant,
                                      sorted_token_set)
 
 CLEANING = [
@@ -41,15 +43,27 @@ def test_aliases_alone_are_case_sensitive_and_keep_dead_variants_live(spark):
     assert got[1] == "USB-C cable"
 
 
-def test_variant_scan_finds_exactly_texts_holding_a_variant(spark):
-    """The scan that lets rows skip the alias fold must agree with a substring test of every variant."""
-    variants = [v for _, vs in ALIASES for v in vs]
-    texts = (["plain text", "", "x", "a cl", "cl 10", "cl10", "uhs-i", "uhs i", "usb-c", "mémoire",
-              "mémoir", "ultra high-speed card", "portátil", "USB-C", "ssd.", "x|y", "a.b*c"]
-             + [f"<{v}>" for v in variants] + [v[:-1] for v in variants if len(v) > 1])
-    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
-    got = [r[0] for r in df.select(F.col("t").rlike(any_variant_pattern())).collect()]
-    assert got == [any(v in t for v in variants) for t in texts] + [None]
+def test_only_needed_rules_run_with_the_result_of_all(spark):
+    # Made-up rules over few letters, so that they feed, cut and empty one another in many ways.
+    rnd = random.Random(11)
+    term = lambda least: "".join(rnd.choices("ab -", k=rnd.randint(least, 4)))
+    texts = ["".join(rnd.choices("aab  -", k=rnd.randint(0, 14))) for _ in range(400)]
+    df = spark.createDataFrame([*enumerate(texts)], "n int, t string").coalesce(1)
+    for _ in range(25):
+        rules = [(term(rnd.randint(0, 1)), [term(1) for _ in range(rnd.randint(1, 3))]) for _ in range(rnd.randint(1, 8))]
+        want = []
+        for text in texts:
+            for canonical, variants in rules:
+                for variant in variants:
+                    text = re.sub(r"\b" + re.escape(variant) + r"\b", canonical, text)
+            want.append(text)
+        assert [r[0] for r in df.orderBy("n").select(apply_aliases("t", rules)).collect()] == want, rules
+
+
+def test_few_rules_are_needed():
+    needed = rules_by_variant()
+    assert max(len(numbers) for v, numbers in needed.items() if not v.endswith(" ")) <= 12
+    assert "pen drive" in needed and "flash drive" not in needed
 
 
 def test_normalize_keeps_accents_and_spacing(spark):
