@@ -23,11 +23,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dupelink.llm.bpe import SPACE, byte_alphabet, slices
+from dupelink.llm.bpe import SPACE, WORDS, byte_alphabet, slices
 from dupelink.llm.repeats import scramble
 from dupelink.session import scratch_dir
 
@@ -37,7 +37,7 @@ OTHER_SPACE = SPACE.replace(" ", "").replace("\n", "")
 CHUNKS = re.compile(f"[{SPACE}]+(?=\n[^{SPACE}])|\n(?=[^{SPACE}])"
                     f"|[{SPACE}]*[^{SPACE}]+(?:[{OTHER_SPACE}][{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
 # Distinct chunks, and characters in them, that a task remembers.
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 600_000
 CACHED_CHARS = 1 << 25
 # Pairs in one lookup table: 17 bytes each in every task.
 TABLE_PAIRS = 4_000_000
@@ -50,52 +50,62 @@ class Aligner:
     """Aligns chunks of text under a byte-level BPE file (A) and a SentencePiece model (B)."""
 
     def __init__(self, spec: bytes, model: bytes):
-        self.a = tokenizers.Tokenizer.from_buffer(spec)
-        self.a.encode_special_tokens = True
-        alphabet = byte_alphabet()
-        self.a_bytes = {i: bytes(alphabet[c] for c in token)
-                        for token, i in json.loads(spec)["model"]["vocab"].items()
-                        if all(c in alphabet for c in token)}
+        alphabet, parsed = byte_alphabet(), json.loads(spec)
+        special = {token["content"] for token in parsed["added_tokens"]}
+        ranks = {bytes(alphabet[c] for c in token): i
+                 for token, i in parsed["model"]["vocab"].items() if token not in special}
+        merged = [ranks[bytes(alphabet[c] for c in "".join(merge).replace(" ", ""))] for merge in parsed["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the file's token ids don't follow the order of its merges")
+        self.a = tiktoken.Encoding("a", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(self.b.get_piece_size())
         pieces = [self.b.id_to_piece(i) for i in ids]
         if any("\n" in p or "▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("the model has pieces that span chunks")
-        self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in zip(ids, pieces)]
+        a_strings = [b""] * (max(ranks.values()) + 1)
+        for raw, i in ranks.items():
+            a_strings[i] = raw
+        #: The bytes of each side's tokens, and their number.
+        self.strings = a_strings, [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                                   for i, p in zip(ids, pieces)]
+        self.lengths = [np.array([*map(len, side)]) for side in self.strings]
 
     def align(self, chunks: list[str]) -> Alignment:
         """Tokens and links of each chunk; none for a chunk that a tokenizer doesn't give back unchanged."""
-        a = [self.a.encode(c, add_special_tokens=False).ids for c in chunks]
         # The model puts a blank in front of what it encodes; a line break keeps it off the chunk.
-        b = [ids[2:] for ids in self.b.encode(["\n" + c for c in chunks], num_threads=1)]
-        sizes = []
-        for at, chunk in enumerate(chunks):
-            raw = chunk.encode()
-            same = (b"".join([self.a_bytes[i] for i in a[at]]) == raw
-                    and b"".join([self.b_bytes[i] for i in b[at]]) == raw)
-            sizes.append(len(raw) if same else 0)
-            if not same:
-                a[at] = b[at] = []
-        return Alignment(a, b, [self.a_bytes, self.b_bytes], np.cumsum(sizes))
+        sides = ([*map(self.a.encode_ordinary, chunks)],
+                 [ids[2:] for ids in self.b.encode(["\n" + c for c in chunks], num_threads=1)])
+        raw = [c.encode() for c in chunks]
+        sizes = np.array([*map(len, raw)])
+        good = np.ones(len(chunks), bool)
+        for side, strings in zip(sides, self.strings):
+            joined = [b"".join(map(strings.__getitem__, ids)) for ids in side]
+            if joined != raw:
+                good &= np.array([*map(bytes.__eq__, joined, raw)])
+        for at in np.flatnonzero(~good):
+            for side in sides:
+                side[at] = []
+        return Alignment(sides, self.lengths, np.cumsum(sizes * good))
 
 
 class Alignment:
     """Links between the tokens of some chunks that lie end to end."""
 
-    def __init__(self, a: list[list[int]], b: list[list[int]], strings: list, chunk_ends: np.ndarray):
-        ids = [np.array([*chain.from_iterable(x)], np.int64) for x in (a, b)]
-        ends = [np.cumsum([len(s[i]) for i in x.tolist()], dtype=np.int64) for s, x in zip(strings, ids)]
+    def __init__(self, sides: tuple[list[list[int]], ...], lengths: list[np.ndarray], chunk_ends: np.ndarray):
+        self.ids = [np.fromiter(chain.from_iterable(side), np.int64) for side in sides]
+        self.ends = [np.cumsum(size[ids]) for size, ids in zip(lengths, self.ids)]
         # Between two neighbouring ends lies one token of each side, and each link is one such stretch.
-        cuts = np.union1d(*ends)
-        in_a, in_b = (x[np.searchsorted(e, cuts)] for x, e in zip(ids, ends))
+        cuts = np.sort(np.concatenate(self.ends), kind="stable")
+        twice = cuts[1:] == cuts[:-1]
+        self.common, cuts = cuts[1:][twice], cuts[np.append(~twice, True)] if len(cuts) else cuts
+        in_a, in_b = (ids[np.searchsorted(ends, cuts)] for ids, ends in zip(self.ids, self.ends))
         #: The linked ids of every link in one number, and the chunk it lies in.
         self.pairs = in_a << 32 | in_b
         self.chunk = np.searchsorted(chunk_ends, cuts)
-        self.ids, self.ends, self.common = ids, ends, np.intersect1d(*ends)
-        self.group_chunk = np.searchsorted(chunk_ends, self.common)
-        count = lambda x: np.bincount(x, minlength=len(a))
-        self.numbers = np.column_stack([[*map(len, a)], [*map(len, b)], count(self.group_chunk), count(self.chunk)])
+        count = lambda x: np.bincount(x, minlength=len(chunk_ends))
+        self.numbers = np.column_stack([*([*map(len, side)] for side in sides),
+                                        count(np.searchsorted(chunk_ends, self.common)), count(self.chunk)])
 
     def groups(self) -> list[str]:
         """Ids of each chunk's groups: both sides' tokens between places where both have an end."""
@@ -167,6 +177,19 @@ class PairTable:
         return self.best[place] & known, np.where(known, self.counts[place], 0)
 
 
+class _Places(dict):
+    """Numbers chunks as they come, and lists the ``new`` ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, chunk: str) -> int:
+        place = self[chunk] = len(self)
+        self.new.append(chunk)
+        return place
+
+
 class ChunkCache:
     """Alignments of the chunks that a task has seen lately."""
 
@@ -175,7 +198,7 @@ class ChunkCache:
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place = _Places()
         self.chars, self.links, self.groups = 0, [], []
         self.numbers = np.zeros((0, len(NUMBERS)), np.int64)
 
@@ -185,15 +208,15 @@ class ChunkCache:
     def find(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of all chunks of the texts, and where each text's chunks end."""
         split = [CHUNKS.findall(f" {text}") if text else [] for text in texts]
-        new = [*{*chain.from_iterable(split)} - self.place.keys()]
-        if new:
-            self._add(new)
         ends = np.cumsum([0, *map(len, split)])
-        return np.fromiter(map(self.place.__getitem__, chain.from_iterable(split)), np.int64, ends[-1]), ends
+        found = np.fromiter(map(self.place.__getitem__, chain.from_iterable(split)), np.int64, ends[-1])
+        if self.place.new:
+            self._add(self.place.new)
+            self.place.new = []
+        return found, ends
 
     def _add(self, chunks: list[str]) -> None:
-        found, start = self.aligner.align(chunks), len(self.place)
-        self.place.update(zip(chunks, range(start, start + len(chunks))))
+        found, start = self.aligner.align(chunks), len(self.place) - len(chunks)
         self.chars += sum(map(len, chunks))
         looked_up = np.zeros((len(chunks), 2), np.int64)
         if self.table:
