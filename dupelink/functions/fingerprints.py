@@ -26,32 +26,41 @@ def digest(c: Column) -> Column:
     return F.coalesce(F.sha2(c, 256), F.lit(""))
 
 
+def _shortest(x: Column) -> Column:
+    """A double with the fewest digits that read back as the same value, as ``d.ddde+xx``."""
+    texts = F.array(*[F.format_string(f"%.{places}e", x) for places in range(17)])
+    return F.get(F.filter(texts, lambda text: text.try_cast("double") == x), 0)
+
+
+def _written(number: Column) -> Column:
+    """``d.ddde+xx`` with the point where it belongs, or with an exponent for large and small numbers."""
+    sci = r"^(-?)(\d)(?:\.(\d+))?e([+-]\d+)$"
+    sign, head, tail = (F.regexp_extract(number, sci, group) for group in (1, 2, 3))
+    exp, digits = F.regexp_extract(number, sci, 4).cast("int"), F.concat(head, tail)
+    whole = F.rpad(F.substring(digits, F.lit(1), exp + 1), exp + 1, F.lit("0"))
+    rest = F.substring(digits, exp + 2, F.lit(20))
+    return (F.when((exp >= 16) | (exp < -4), number)
+            .when(exp >= 0, F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest)))
+            .otherwise(F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)))
+
+
 def double_text(c: Column | str, missing: str = MISSING_TEXT) -> Column:
     """A double as the shortest decimal that reads back as the same value.
 
-    Always written positionally with at least one fractional digit
-    (``10.0``, ``19.99``, ``80000000.0``, ``0.0001``); NULL and NaN become
-    ``missing``, infinities ``inf`` and ``-inf``.
+    Written with at least one fractional digit (``10.0``, ``19.99``, ``80000000.0``,
+    ``0.0001``), and from 1e16 and below 0.0001 with a signed exponent (``1e+16``,
+    ``2.5e-05``); NULL and NaN become ``missing``, infinities ``inf`` and ``-inf``.
+    A value that takes 17 digits may have several such texts; any one of them is written.
     """
     x = F.col(c) if isinstance(c, str) else c
     s = x.cast("string")
-    sci = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
-    sign = F.regexp_extract(s, sci, 1)
-    digits = F.regexp_replace(F.concat(F.regexp_extract(s, sci, 2), F.regexp_extract(s, sci, 3)),
-                              "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    exp = F.regexp_extract(s, sci, 4).try_cast("int")
-    n = F.length(digits)
-    # Non-negative exponent: the point falls after exp + 1 digits.
-    int_part = F.when(n <= exp + 1, F.rpad(digits, exp + 1, "0")).otherwise(F.substring(digits, 1, exp + 1))
-    frac_part = F.when(n <= exp + 1, F.lit("0")).otherwise(F.substring(digits, exp + 2, 400))
-    positive = F.concat(sign, int_part, F.lit("."), frac_part)
-    negative = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    expanded = F.when(exp >= 0, positive).otherwise(negative)
+    # The cast is right for most numbers.  It has another form for large and small ones, and may
+    # give a digit too many at full length; only these are written anew.
+    anew = s.contains("E") | (F.length(s) >= 17)
     return (F.when(x.isNull() | F.isnan(x), F.lit(missing))
             .when(x == float("inf"), F.lit("inf"))
             .when(x == float("-inf"), F.lit("-inf"))
-            .when(s.contains("E"), expanded)
+            .when(anew, F.get(F.transform(F.array(_shortest(x)), _written), 0))
             .otherwise(s))
 
 

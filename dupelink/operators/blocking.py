@@ -9,9 +9,9 @@ Plan shape: block sizes come from a partially aggregated ``groupBy`` (a hot
 key costs one row per map task), records of oversized blocks are removed
 by an inner join with the kept keys (which also carries each block's size)
 before any pairing, and the pairing self-join runs on the bounded, kept
-blocks only.  The kept keys and their members are checkpointed: a join
-straight from an aggregate or another join on the key keeps each hot key's
-rows in one task, while adaptive execution splits them after a checkpoint.
+blocks only.  The kept keys are checkpointed: a join straight from an aggregate
+keeps each hot key's rows in one task, while adaptive execution splits them after
+a checkpoint.  Kept blocks have no hot keys, so their members need none.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def candidate_pairs(keyed: DataFrame, id_col: str, join_key: str, cap: int,
     to a sentinel first) so the self-join is a plain equi-join.
     """
     carry = carry or []
-    members = kept_members(keyed.select(id_col, join_key, *carry), join_key, cap).checkpoint(eager=True)
+    members = kept_members(keyed.select(id_col, join_key, *carry), join_key, cap)
     left = members.select(F.col(join_key), F.col("size"), F.col(id_col).alias("lid"),
                           *[F.col(c).alias(f"l_{c}") for c in carry])
     right = members.select(F.col(join_key).alias("_rkey"), F.col(id_col).alias("rid"),

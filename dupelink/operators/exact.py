@@ -66,18 +66,28 @@ def first_occurrence_pairs(df: DataFrame, key: str, id_col: str, order: list[str
 
 
 def keep_first(df: DataFrame, key: Column, order: list[str], keep_null: str | None = None) -> DataFrame:
-    """The first row (smallest ``order`` tuple) of every group, all columns unchanged.
+    """The first row of every group, all columns unchanged.
 
-    One partially aggregated ``min_by`` per group: map tasks keep one
-    candidate row per key, so hot groups never land whole in one task.
+    ``order`` is an id column, or a timestamp column and an id column.  Keys and order
+    alone tell which rows stay; whole rows are then fetched by a hash join, without
+    being sorted or aggregated.  Where several rows of a group come first alike (an id
+    that repeats), one of them stays, so only those few are aggregated whole.
     When ``keep_null`` names an input column, rows where it is NULL are all
     kept and take no part in grouping; ``key`` must be non-NULL otherwise.
     """
     cols = df.columns
     grouped = df if keep_null is None else df.where(F.col(keep_null).isNotNull())
-    best = grouped.withColumn("_key", key).groupBy("_key").agg(
-        F.min_by(F.struct(*cols), F.struct(*[F.col(c) for c in order])).alias("_row"))
-    kept = best.select("_row.*")
+    place = F.coalesce(order_key(F.col(order[0]) if len(order) > 1 else None, F.col(order[-1])),
+                       F.lit(-1).cast("decimal(38,0)"))  # rows without an id come first
+    keyed = grouped.select(key.alias("_key"), place.alias("_place"), F.struct(*cols).alias("_row"))
+    heads = (keyed.groupBy("_key", "_place").agg(F.count("*").alias("_alike"))
+             .groupBy("_key").agg(F.min_by("_alike", "_place").alias("_alike"), F.min("_place").alias("_place"))
+             .checkpoint(eager=True))
+    fetch = lambda which: keyed.join(heads.where(which).hint("shuffle_hash"), ["_key", "_place"])
+    kept = fetch("_alike = 1").select("_row.*")
+    if not heads.where("_alike > 1").isEmpty():
+        alike = fetch("_alike > 1").groupBy("_key").agg(F.min_by("_row", F.to_json("_row")).alias("_row"))
+        kept = kept.unionByName(alike.select("_row.*"))
     if keep_null is not None:
         kept = kept.unionByName(df.where(F.col(keep_null).isNull()))
     return kept

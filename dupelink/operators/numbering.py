@@ -5,6 +5,8 @@ Here the rows are range-partitioned and sorted on the order columns, pinned
 with a reliable checkpoint (so partition contents and order stay fixed
 across the two passes below and across task retries), counted per
 partition, and numbered as ``partition offset + position in partition``.
+The borders of the ranges come from a sample, for which Spark would compute the
+rows once more; so they are pinned before as well.
 The only data collected into one place is one count per partition.
 """
 
@@ -25,6 +27,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str, start: int
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    df = df.checkpoint(eager=True)
     if num_partitions:
         ranged = df.repartitionByRange(num_partitions, *order)
     else:

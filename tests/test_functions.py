@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,9 +145,17 @@ def test_scores(spark, a, b, score, jac):
 
 
 def test_double_text_matches_python_repr(spark, medium):
-    prices = [10.0, 19.99, 80000000.0, 0.0001, 0.5, 123456.78, 1e15, 99999999.99, 0.0]
+    rnd = random.Random(2)
+    prices = [10.0, 19.99, 80000000.0, 0.0001, 0.5, 123456.78, 1e15, 99999999.99, 0.0, -0.0, 1e16, 2e23, 9e-5, 5e-324,
+              1.7976931348623157e308, 2.2250738585072014e-308, 9999999999999998.0, 8.41e21, 2.0**70]
+    prices += [struct.unpack("d", rnd.randbytes(8))[0] for _ in range(4000)]
+    prices += [rnd.choice([-1, 1]) * round(rnd.random(), rnd.randint(1, 17)) * 10.0**rnd.randint(-30, 30) for _ in range(4000)]
+    prices = [p for p in prices if p == p]
     df = spark.createDataFrame([(p,) for p in prices], "p double")
-    assert [r[0] for r in df.select(double_text(F.col("p"))).collect()] == [repr(p) for p in prices]
+    for p, text in df.select("p", double_text(F.col("p"))).collect():
+        # Of several texts with 17 digits that read back as the same value, another one may be chosen.
+        digits = re.sub(r"e.*|\D", "", repr(p)).lstrip("0")
+        assert text == repr(p) or (len(digits) == 17 and float(text) == p and len(text) == len(repr(p))), p
     real = spark.read.parquet(f"{medium}/offers.parquet").select("price").distinct()
     for p, text in real.select("price", double_text(F.col("price"))).collect():
         assert text == ("nan" if p is None or p != p else repr(p))
