@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dupelink.functions.features import offer_key_from_clean
 from dupelink.functions.rules import ALIASES, OFFER_THRESHOLD
 from dupelink.functions.text import apply_aliases, normalize_text, rewriting_rules
-from dupelink.plans.matching import keyed_offers, offer_candidates, pin, threshold
+from dupelink.plans.matching import keyed_offers, match_offers_df, offer_candidates, pin, rank_matches, threshold
 from dupelink.sources.tables import offers, read_table
 
 
@@ -59,6 +59,13 @@ def alias_list(rules: DataFrame) -> list[tuple[str, list[str]]]:
     return [(row["canonical"], [row["variant"]]) for row in rows]
 
 
+def match_offers_own_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked offer matches with the user's table of alias rules in place of the built-in ones."""
+    table = offers(spark, tables_dir)
+    keyed = pin(keyed_offers(table, aliases=alias_list(read_table(spark, tables_dir, "alias_rules"))))
+    return rank_matches(match_offers_df(table, keyed=keyed)).select("lid", "rid", "score", "rank")
+
+
 def changed_matches(before: DataFrame, after: DataFrame) -> DataFrame:
     """Pairs that match under only one of two keyings of the same offers, and why.
 

@@ -87,9 +87,16 @@ def repeated_values(df: DataFrame, columns: list[str], row_id: str, order: list[
         "column_name", "lid", "rid")
 
 
-def exact_duplicates_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repeated names, prices, brands, descriptions and categories of offers, each by itself."""
-    return repeated_values(offers(spark, tables_dir), RECORD_FIELDS, "id", ["loaded_at"])
+def exact_duplicates_by_column(spark: SparkSession, tables_dir: str, table: str = "offers",
+                               columns: list[str] = RECORD_FIELDS, row_id: str = "id",
+                               order: list[str] = ["loaded_at"]) -> DataFrame:
+    """Repeated values of any columns of a table, each column by itself.
+
+    The first row with a value is the one with the smallest ``order`` (a timestamp
+    column, or none), then the smallest id.  By default these are the names, prices,
+    brands, descriptions and categories of offers.
+    """
+    return repeated_values(read_table(spark, tables_dir, table), columns, row_id, order)
 
 
 def exact_document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dupelink.plans.matching import pin
 from dupelink.sources.exports import parse_offer_exports
 from dupelink.sources.feeds import merge_versions, parse_feed_files, rejects, valid_records
 from dupelink.sources.tables import offers, read_table
@@ -18,6 +19,12 @@ def load_offer_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_records(_parsed(spark, tables_dir)).drop("shop_id")
 
 
+def loaded_and_rejected(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The tables of ``load_offer_feeds`` and ``feed_rejects``, from one reading of the uploads."""
+    parsed = pin(_parsed(spark, tables_dir))
+    return valid_records(parsed).drop("shop_id"), rejects(parsed)
+
+
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected feed records and files with wrong headers, with the first failing reason."""
     return rejects(_parsed(spark, tables_dir))
