@@ -7,12 +7,15 @@ every per-cluster figure is a partially aggregated ``groupBy``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupelink.operators.components import connected_components
 from dupelink.plans.exact import exact_record_pairs
 from dupelink.plans.matching import keyed_offers, match_offers_df, offer_candidates, pin, threshold
+from dupelink.plans.offers import NEW_OFFER_CUTOFF
 from dupelink.functions.rules import OFFER_THRESHOLD
 from dupelink.sources.tables import offer_labels, offers
 
@@ -26,6 +29,27 @@ def offer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offer_clusters_df(offers(spark, tables_dir))
 
 
+def redirect_product_ids(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = NEW_OFFER_CUTOFF) -> DataFrame:
+    """``old_id, product_id, offers, moved, merged``: where each product known before ``cutoff`` went.
+
+    It continues in the current product that holds most of its offers, ties to the smallest
+    id.  ``moved`` counts its offers that are now elsewhere, and ``merged`` the earlier
+    products that continue in the same one.
+    """
+    table = offers(spark, tables_dir)
+    keyed = pin(keyed_offers(table, extra=["loaded_at"]))
+    before, now = (connected_components(k.select("id"), match_offers_df(table, keyed=k).select("lid", "rid"))
+                   for k in (keyed.where(F.col("loaded_at") < F.lit(cutoff)), keyed))
+    shared = (before.select("id", F.col("cluster_id").alias("old_id"))
+              .join(now.select("id", F.col("cluster_id").alias("product_id")), "id")
+              .groupBy("old_id", "product_id").agg(F.count("*").alias("offers")))
+    most = F.min(F.struct((-F.col("offers")).alias("fewer"), "product_id"))
+    kept = pin(shared.groupBy("old_id").agg(most.alias("most"), F.sum("offers").alias("offers")).select(
+        "old_id", "most.product_id", "offers", (F.col("offers") + F.col("most.fewer")).alias("moved")))
+    merged = pin(kept.groupBy("product_id").agg(F.count("*").alias("merged")))
+    return kept.join(merged, "product_id").select("old_id", "product_id", "offers", "moved", "merged")
+
+
 def resolved_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per product: exact copies and fuzzy matches merged, with a representative
     (earliest loaded, ties to smaller id) and summary figures."""
