@@ -49,6 +49,9 @@ def shuffle_into_shards(df: DataFrame, shards: int, size: Column, seed: int = 1,
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write each shard to a folder of its own, rows in the order of their slots."""
-    (sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    """Write what ``shuffle_into_shards`` returns, each shard to a folder of its own.
+
+    Every bucket is written by the task that shuffled it, so nothing is shuffled again and
+    no file outgrows a bucket.  A shard's files, taken by name, hold its slots in order.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -27,3 +27,13 @@ def test_few_rows_and_writing(documents, tmp_path, spark):
     assert sharding.shuffle_into_shards(documents([(1, "a", "s")]).limit(0), 8, F.lit(1)).count() == 0
     sharding.write_shards(few, str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
+def test_files_of_a_shard_follow_its_slots(documents, tmp_path, spark):
+    rows = [(i, "t" * (i % 90), "s") for i in range(3000)]
+    sharded = sharding.shuffle_into_shards(documents(rows), 3, F.lit(50), bucket_bytes=5000)
+    sharding.write_shards(sharded, str(tmp_path / "out"))
+    for shard in range(3):
+        files = sorted((tmp_path / "out" / f"shard={shard}").glob("*.parquet"))
+        slots = [row["slot"] for file in files for row in spark.read.parquet(str(file)).collect()]
+        assert len(files) > 5 and slots == list(range(1000))
