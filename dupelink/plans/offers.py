@@ -146,7 +146,7 @@ def offer_pair_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _offer_info(keyed: DataFrame) -> DataFrame:
     """id, block_key, tokens and the size of the offer's block."""
-    return keyed.join(block_sizes(keyed, "block_key"), "block_key").select(
+    return keyed.join(pin(block_sizes(keyed, "block_key")), "block_key").select(
         "id", "block_key", "tokens", "size")
 
 

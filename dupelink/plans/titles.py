@@ -71,7 +71,7 @@ def missed_title_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = pin(keyed_titles(t))
     matches = threshold(scored_candidates(keyed, "join_key", BLOCK_CAP), TITLE_THRESHOLD)
     missed = false_negatives(matches, title_labels(spark, tables_dir))
-    info = keyed.join(block_sizes(keyed, "join_key"), "join_key").select("id", "join_key", "tokens", "size")
+    info = keyed.join(pin(block_sizes(keyed, "join_key")), "join_key").select("id", "join_key", "tokens", "size")
     left = info.select(*[F.col(c).alias(f"l_{c}") for c in info.columns])
     right = info.select(*[F.col(c).alias(f"r_{c}") for c in info.columns])
     sides = (missed.join(left, F.col("lid") == F.col("l_id"), "left")
