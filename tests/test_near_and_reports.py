@@ -2,6 +2,7 @@
 
 import collections
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -29,6 +30,16 @@ def test_lsh_finds_close_sets_and_never_lists_far_ones(spark):
     assert all(abs(got[k] - truth[k]) < 1e-12 for k in got)
 
 
+def test_no_near_duplicate_of_a_short_set_is_lost(spark):
+    rng = random.Random(5)
+    sets = {i: frozenset(rng.sample("abcdefghijklmno", rng.randint(1, 13))) for i in range(900)}
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, tokens array<string>")
+    alike = {(i, j): len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for i in sets for j in sets if i < j}
+    got = near_duplicate_pairs(df, "id", "tokens", 0.8).collect()
+    want = {pair: score for pair, score in alike.items() if score >= 0.8}
+    assert len(got) == len(want) > 1000 and {(r.a, r.b): r.jaccard for r in got} == want
+
+
 def test_document_near_duplicates_recall(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").collect()
     sets = {d.doc_id: set(d.text.lower().split()) for d in docs if d.text}
