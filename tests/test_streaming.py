@@ -59,6 +59,18 @@ def test_exact_streams_survive_restart(spark, tmp_path):
     assert kept == sorted(r.id for r in dedupe_offers_df(batch).collect())
 
 
+def test_batch_that_runs_again_adds_no_rows(spark, tmp_path):
+    rows = [r for r in _loads() if r[8] == T0]
+    batch = spark.createDataFrame(rows, SCHEMA)
+    for make, want in ((exact.first_occurrence_pairs_stream, exact_record_pairs(batch)),
+                       (exact.first_rows_stream, dedupe_offers_df(batch))):
+        stream, out = make(batch), str(tmp_path / make.__name__)
+        for _ in range(2):
+            exact.write_once(stream, stream.rows, 0, f"{out}/sink", f"{out}/keys")
+        got = [r[stream.row_id] for r in spark.read.parquet(f"{out}/sink").collect()]
+        assert sorted(got) == sorted(r[stream.row_id] for r in want.collect()) and got
+
+
 def test_matching_stream_equals_batch_matching(spark, tmp_path):
     rows = _loads()
     land, state, ck = str(tmp_path / "land"), str(tmp_path / "state"), str(tmp_path / "ck")
