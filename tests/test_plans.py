@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from dupelink.operators.exact import group_heads
-from dupelink.plans import exact, features, offers as offer_jobs
+from dupelink.plans import complete, exact, features, offers as offer_jobs
 from dupelink.plans.matching import keyed_offers, match_offers_df
 
 
@@ -24,6 +24,11 @@ def test_cleaning_runs_once_per_row(spark, small):
     assert plan.count("aggregate(") == 2
 
 
+def test_keys_are_stored_before_they_are_filtered(spark, small):
+    plan = complete._keyed_offers(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "join_key" in plan and "aggregate(" not in plan and "regexp" not in plan
+
+
 def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(features.offer_token_sets(spark, small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
