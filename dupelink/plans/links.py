@@ -42,4 +42,4 @@ def link_feeds_to_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product that only the feeds have, with its best match among the offers."""
     known = offers(spark, tables_dir)
     new = merge_feeds_into_offers(spark, tables_dir).join(known.select("id"), "id", "left_anti")
-    return best_links(keyed_offers(new), keyed_offers(known), OFFER_THRESHOLD)
+    return best_links(keyed_offers(new), pin(keyed_offers(known)), OFFER_THRESHOLD)
