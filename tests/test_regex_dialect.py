@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from dupelink.functions.features import find_all
-from dupelink.functions.regex import literal_word_pattern
+from dupelink.functions.regex import NOT_SPACE, WORD, literal_word_pattern
 from dupelink.functions.rules import (ALIASES, BRAND_PATTERN, COLOR_PATTERN, MODEL_PATTERNS,
                                       TITLE_PATTERNS)
 
@@ -62,3 +62,10 @@ def test_cleaning_and_tokens_agree_with_python(spark):
         assert r.n == brute.normalize(text), text
         assert r.c == brute.clean(text), text
         assert r.k == text.lower().split(), text
+
+
+def test_classes_look_up_common_characters_first(spark):
+    assert WORD.startswith(r"[\w") and NOT_SPACE.startswith("[!-~")
+    df = spark.createDataFrame([(chr(c),) for c in [*range(0x500), *range(0x2000, 0x2030), 0x205F, 0x3000]], "c string")
+    for c, word, visible in df.select("c", F.col("c").rlike(WORD), F.col("c").rlike(NOT_SPACE)).collect():
+        assert (word, visible) == (c.isalnum() or c == "_", not c.isspace()), ascii(c)
