@@ -60,3 +60,16 @@ def test_exact_pairs_hash_aggregate_digests_once(spark, small):
 def test_evaluation_is_one_grouping(spark, small):
     plan = _plan(offer_jobs.offer_label_checks(spark, small))
     assert "CartesianProduct" not in plan
+
+
+def test_cap_sweep_counts_matches_without_shuffling_them(spark, small):
+    lines = _plan(offer_jobs.offer_block_cap_sweep(spark, small)).splitlines()
+    # The join that makes the pairs compares ids; its rows go straight into a count.
+    at = next(i for i, line in enumerate(lines) if "(lid#" in line and "< rid#" in line and "Join" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    above = []
+    for line in reversed(lines[:at]):
+        if depth(line) < depth(above[-1] if above else lines[at]):
+            above.append(line)
+    first = next(line for line in above if "Exchange" in line or "Aggregate" in line)
+    assert "Aggregate(keys=[], functions=[partial_count" in first
