@@ -247,11 +247,13 @@ def remove_repeats(df: DataFrame, text: str = "text", row_id: str = "doc_id", wi
     """
     added = ("n_words", "n_removed", "kept_text")
     kept = [c for c in df.columns if c.lower() not in added]
-    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
-                     F.col(f"`{row_id}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"))
-    found = (repeated_pieces(rows.select("doc", "text"), window)
+    # The text lies in the row only, so that the join by document moves it once.
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),
+                     F.col(f"`{row_id}`").cast("long").alias("doc"))
+    words = F.col("row").getField(text)
+    found = (repeated_pieces(rows.select("doc", words.alias("text")), window)
              .groupBy("doc").agg(F.collect_list(F.struct("at", "windows", "check")).alias("pieces")))
     cleaned = rows.join(found, "doc", "left").select(
-        "row", _clean(window)(F.col("text").cast("binary"), F.col("pieces")).alias("clean"))
+        "row", _clean(window)(words.cast("binary"), F.col("pieces")).alias("clean"))
     return cleaned.select(*[F.col("row").getField(c).alias(c) for c in kept],
                           *[F.col("clean").getField(c).alias(c) for c in added])

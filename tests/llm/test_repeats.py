@@ -80,3 +80,10 @@ def test_empty_table_and_clashing_names(spark):
     assert repeats.remove_repeats(df.limit(0)).collect() == []
     rows = repeats.remove_repeats(df.withColumn("n_words", df.doc), window=3).orderBy("doc_id").collect()
     assert [tuple(r) for r in rows] == [(1, "a b c", 5, "p", 3, 0, "a b c"), (2, "z a b c", 6, "q", 4, 3, "z")]
+
+
+def test_each_text_is_moved_once(spark):
+    df = spark.createDataFrame([(1, "a b c"), (2, "z a b c")], "doc_id long, text string")
+    plan = repeats.remove_repeats(df, window=3)._jdf.queryExecution().optimizedPlan().toString()
+    made = [line for line in plan.splitlines() if " AS row#" in line]
+    assert len(made) == 1 and ", text#" not in made[0].split(" AS row#")[1]
