@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dupelink.functions.rules import OFFER_THRESHOLD
-from dupelink.plans.complete import same_word_groups, scored_groups, with_rare_words
+from dupelink.plans.complete import rare_words, same_word_groups, scored_groups
 from dupelink.plans.feeds import merge_feeds_into_offers
 from dupelink.plans.matching import keyed_offers, pin
 from dupelink.sources.tables import offers
@@ -26,7 +26,7 @@ def best_links(new: DataFrame, known: DataFrame, least: float) -> DataFrame:
     new_groups, known_groups = (same_word_groups(x).where(F.size("tokens") > 0) for x in (keyed, known))
     groups = pin(new_groups.withColumn("is_new", F.lit(True))
                  .unionByName(known_groups.withColumn("is_new", F.lit(False))))
-    rows = pin(with_rare_words(groups, least).withColumn("token", F.explode("rare")))
+    rows = pin(rare_words(groups, least))
     found = scored_groups(rows.where("is_new"), rows.where("not is_new"), least)
     best = found.groupBy("group_a").agg(
         F.min(F.struct((-F.col("score")).alias("worse"), F.col("group_b").alias("offer_id"))).alias("first"),
