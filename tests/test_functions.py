@@ -129,6 +129,15 @@ def test_token_sets_split_on_python_whitespace(spark):
     assert [r[0] for r in got] == [sorted(brute.tokens(name)), ["nan"], []]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_token_sets_need_no_pattern_search_or_comparison_function(spark):
+    plan = _plan(spark.createDataFrame([("a b",)], "n string").repartition(2).select(sorted_token_set("n")))
+    assert "regexp" not in plan and "lambda" not in plan
+
+
 @pytest.mark.parametrize("a,b,score,jac", [
     (["a", "b"], ["a", "c"], 0.5, 1 / 3),
     ([str(i) for i in range(10)], [str(i) for i in range(7)] + ["x", "y", "z"], 0.7, 7 / 13),
