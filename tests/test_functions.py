@@ -138,6 +138,12 @@ def test_token_sets_need_no_pattern_search_or_comparison_function(spark):
     assert "regexp" not in plan and "lambda" not in plan
 
 
+def test_cleaning_normalises_each_field_once(spark):
+    table = spark.createDataFrame([("USB-Stick 64GB", "PNY")], "name string, brand string").repartition(2)
+    plan = _plan(with_clean_fields(table))
+    assert [plan.count(f"regexp_replace(lower({field}#") for field in ("name", "brand")] == [1, 1]
+
+
 @pytest.mark.parametrize("a,b,score,jac", [
     (["a", "b"], ["a", "c"], 0.5, 1 / 3),
     ([str(i) for i in range(10)], [str(i) for i in range(7)] + ["x", "y", "z"], 0.7, 7 / 13),
